@@ -37,6 +37,8 @@ def _leading_key(df: DataFrame, col: str) -> Column:
     dtype = df.schema[col].dataType
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
         return F.unix_micros(F.col(col).cast("timestamp"))
+    if isinstance(dtype, (T.FloatType, T.DoubleType, T.DecimalType)):
+        return F.col(col).cast("double")
     return F.col(col).cast("long")
 
 
@@ -76,6 +78,43 @@ def number_in_order(df: DataFrame, order_cols: list[str], seq_col: str = "seq",
     return numbered, int(n)
 
 
+def number_within_groups(df: DataFrame, group_cols: list[str], order_cols: list[str], seq_col: str = "seq",
+                         count_col: str | None = None, target_rows_per_range: int = TARGET_ROWS_PER_RANGE,
+                         max_ranges: int = MAX_RANGES) -> DataFrame:
+    """Add ``seq_col``: the 1-based position of each row within its group, in ``order_cols`` order.
+
+    The same range scheme as ``number_in_order``, per group: each group's span
+    of the leading order column is cut into ranges sized to the group, ranges
+    are counted, offsets are running sums per group, and rows are numbered
+    inside (group, range). A large group is spread over many tasks. The small
+    per-group and per-range tables are joined with plain joins, which
+    adaptive execution turns into broadcasts when they are small.
+    ``count_col`` optionally carries the group's row count.
+    """
+    lead = order_cols[0]
+    keyed = df.withColumn("_key", _leading_key(df, lead)).filter(F.col("_key").isNotNull())
+    ranges = F.least(F.lit(max_ranges), F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(target_rows_per_range))))
+    stats = (keyed.groupBy(*group_cols)
+             .agg(F.min("_key").alias("_lo"), F.max("_key").alias("_hi"), F.count(F.lit(1)).alias("_n"))
+             .withColumn("_ranges", ranges)
+             .withColumn("_width", (F.col("_hi") - F.col("_lo")).cast("double") / F.col("_ranges")))
+    # Monotone in the key, so rows with equal keys always share a range.
+    position = F.when(F.col("_width") > 0, F.floor((F.col("_key") - F.col("_lo")) / F.col("_width"))) \
+        .otherwise(F.lit(0))
+    ranged = (keyed.join(stats, group_cols)
+              .withColumn("_range", F.least(F.col("_ranges") - 1, position).cast("long")))
+    prior = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy(*group_cols, "_range").agg(F.count(F.lit(1)).alias("_cnt"))
+               .withColumn("_offset", F.coalesce(F.sum("_cnt").over(prior), F.lit(0)))
+               .select(*group_cols, "_range", "_offset"))
+    within = Window.partitionBy(*group_cols, "_range").orderBy(*[F.col(c) for c in order_cols])
+    out = (ranged.join(offsets, [*group_cols, "_range"])
+           .withColumn(seq_col, F.col("_offset") + F.row_number().over(within)))
+    if count_col:
+        out = out.withColumn(count_col, F.col("_n"))
+    return out.drop("_key", "_range", "_offset", "_lo", "_hi", "_n", "_width", "_ranges")
+
+
 def window_ids(seq: Column, total: Column | int, size: int = DEFAULT_SIZE,
                slide: int = DEFAULT_SLIDE) -> Column:
     """Array of the count windows that contain record ``seq`` of ``total``.
