@@ -61,8 +61,10 @@ def number_in_order(df: DataFrame, order_cols: list[str], seq_col: str = "seq",
         return keyed.drop("_key").withColumn(seq_col, F.lit(None).cast("long")).limit(0), 0
     lo, hi, n = stats["lo"], stats["hi"], stats["n"]
     ranges = max(1, min(max_ranges, math.ceil(n / target_rows_per_range)))
-    width = max(1, (hi - lo) // ranges + 1)
-    ranged = keyed.withColumn("_range", F.floor((F.col("_key") - F.lit(lo)) / F.lit(width)).cast("long"))
+    width = max(1.0, (float(hi) - float(lo)) / ranges)
+    # Double arithmetic is monotone in the key and cannot overflow on wide keys.
+    ranged = keyed.withColumn("_range", F.least(F.lit(ranges - 1), F.floor(
+        (F.col("_key").cast("double") - F.lit(float(lo))) / F.lit(width))).cast("long"))
     # At most `ranges` rows: the running sum runs over a table of bounded size.
     offsets = (ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_cnt"))
                .withColumn("_offset", F.coalesce(
@@ -97,9 +99,12 @@ def number_within_groups(df: DataFrame, group_cols: list[str], order_cols: list[
     stats = (keyed.groupBy(*group_cols)
              .agg(F.min("_key").alias("_lo"), F.max("_key").alias("_hi"), F.count(F.lit(1)).alias("_n"))
              .withColumn("_ranges", ranges)
-             .withColumn("_width", (F.col("_hi") - F.col("_lo")).cast("double") / F.col("_ranges")))
-    # Monotone in the key, so rows with equal keys always share a range.
-    position = F.when(F.col("_width") > 0, F.floor((F.col("_key") - F.col("_lo")) / F.col("_width"))) \
+             .withColumn("_width", (F.col("_hi").cast("double") - F.col("_lo").cast("double"))
+                         / F.col("_ranges")))
+    # Monotone in the key (in double arithmetic, so wide keys cannot overflow):
+    # rows with equal keys always share a range.
+    offset_in_span = F.col("_key").cast("double") - F.col("_lo").cast("double")
+    position = F.when(F.col("_width") > 0, F.floor(offset_in_span / F.col("_width"))) \
         .otherwise(F.lit(0))
     ranged = (keyed.join(stats, group_cols)
               .withColumn("_range", F.least(F.col("_ranges") - 1, position).cast("long")))
