@@ -23,18 +23,21 @@ def with_tier(posts: DataFrame) -> DataFrame:
             .withColumn("tier", follower_tier(F.col("followers"))))
 
 
-def dense_tier_counts(df: DataFrame, group_cols: list[str], count_cols: dict[str, object] | None = None
-                      ) -> DataFrame:
+def dense_tier_counts(df: DataFrame, group_cols: list[str], count_cols: dict[str, object] | None = None,
+                      weight: str | None = None) -> DataFrame:
     """Exactly one row per group and tier (zeros kept) from rows with ``tier_index``.
 
-    Conditional counts in a single aggregate, then an explode of eight
-    structs: no join against a tier list and no cross product.
+    Conditional counts (or sums of ``weight``) in a single aggregate, then an
+    explode of eight structs: no join against a tier list and no cross product.
     """
     conds = count_cols or {"n": F.lit(True)}
     aggs = []
     for i in range(1, TIER_COUNT + 1):
         for name, cond in conds.items():
-            aggs.append(F.count_if((F.col("tier_index") == i) & cond).alias(f"_{name}_{i}"))
+            hit = (F.col("tier_index") == i) & cond
+            agg = F.count_if(hit) if weight is None else \
+                F.coalesce(F.sum(F.when(hit, F.col(weight))), F.lit(0)).cast("long")
+            aggs.append(agg.alias(f"_{name}_{i}"))
     grouped = df.groupBy(*group_cols).agg(*aggs) if group_cols else df.agg(*aggs)
     rows = F.array(*[F.struct(F.lit(i).alias("tier_index"), F.lit(TIER_LABELS[i - 1]).alias("tier"),
                               *[F.col(f"_{name}_{i}").alias(name) for name in conds])

@@ -25,8 +25,10 @@ NEGATIVE_WORDS = ["bad", "sad", "hate", "hated", "awful", "terrible", "horrible"
                   "stupid", "wrong", "pain"]
 
 # A sentence runs up to and including its closing . ! ? marks (a mark followed
-# by a non-space, as in a URL or a number, does not close it), or up to a newline.
-SENTENCE_PATTERN = r"(?:[^.!?\n]|[.!?](?=[^\s.!?]))+[.!?]*|[.!?]+"
+# by a non-space, as in a URL or a number, does not close it), or up to a
+# newline. Possessive quantifiers keep the regex engine from backtracking or
+# recursing per character on long texts.
+SENTENCE_PATTERN = r"[^.!?\n]++(?:[.!?]++(?=[^\s.!?])[^.!?\n]*+)*+[.!?]*+|[.!?]++"
 
 
 def sentence_array(text: Column, positive: list[str] | None = None, negative: list[str] | None = None
@@ -76,6 +78,25 @@ def longest_polarity(sentences: Column) -> Column:
         polarity_from_score(best["cls"].cast("double"))).cast("int")
 
 
+def with_sentence_scores(df: DataFrame, text_col: str = "text", prefix: str = "") -> DataFrame:
+    """Add ``{prefix}sentences``, ``{prefix}weighted_score``, ``{prefix}weighted_polarity`` and
+    ``{prefix}longest_polarity`` columns.
+
+    Each step is its own column, so the sentence array is computed once per
+    row and the polarity mappings refer to it instead of repeating it.
+    """
+    sents, score, best = f"{prefix}sentences", f"{prefix}weighted_score", f"{prefix}_longest"
+    return (df.withColumn(sents, sentence_array(F.col(text_col)))
+            .withColumn(score, weighted_score(F.col(sents)))
+            .withColumn(f"{prefix}weighted_polarity", F.when(F.col(score).isNull(), F.lit(0))
+                        .otherwise(polarity_from_score(F.col(score))).cast("int"))
+            .withColumn(best, longest_sentence(F.col(sents)))
+            .withColumn(f"{prefix}longest_polarity", F.when(F.col(best).isNull(), F.lit(0))
+                        .otherwise(polarity_from_score(F.col(best)["cls"].cast("double"))).cast("int"))
+            .withColumn(f"{prefix}longest_sentence", F.col(best)["sentence"])
+            .drop(best))
+
+
 def sentence_rows(df: DataFrame, key_col: str, text_col: str = "text") -> DataFrame:
     """One row per sentence: key, pos, sentence, length, cls, polarity."""
     return (df.select(key_col, F.explode(sentence_array(F.col(text_col))).alias("_s"))

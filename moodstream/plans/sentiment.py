@@ -119,14 +119,12 @@ def sentence_sentiments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weighted_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    s = sentences.sentence_array(F.col("text"))
-    return (parse_posts(spark, folder).select("line_id", s.alias("_s"))
-            .select("line_id", F.size("_s").alias("sentences"), sentences.weighted_score(F.col("_s")).alias("score"),
-                    sentences.weighted_polarity(F.col("_s")).alias("polarity")))
+    scored = sentences.with_sentence_scores(parse_posts(spark, folder).select("line_id", "text"))
+    return scored.select("line_id", F.size("sentences").alias("sentences"), F.col("weighted_score").alias("score"),
+                         F.col("weighted_polarity").alias("polarity"))
 
 
 def longest_sentence_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    s = sentences.sentence_array(F.col("text"))
-    return (parse_posts(spark, folder).select("line_id", s.alias("_s"))
-            .select("line_id", sentences.longest_sentence(F.col("_s"))["sentence"].alias("sentence"),
-                    sentences.longest_polarity(F.col("_s")).alias("polarity")))
+    scored = sentences.with_sentence_scores(parse_posts(spark, folder).select("line_id", "text"))
+    return scored.select("line_id", F.col("longest_sentence").alias("sentence"),
+                         F.col("longest_polarity").alias("polarity"))

@@ -79,8 +79,17 @@ def read_metric_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a stored table as a stream of appended Parquet files."""
+    """Read a stored table as a stream of appended Parquet files.
+
+    A table stored as a folder of files is streamed file by file. A table
+    stored as one file is streamed from its parent folder, filtered to that
+    file's name.
+    """
+    path = table_path(folder, name)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(folder, name))
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + f"{name}.parquet"):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    return reader.parquet(path)
