@@ -37,7 +37,9 @@ POST_SCHEMA = T.StructType([
     T.StructField("place", T.StructType([
         T.StructField("bounding_box", T.StructType([
             T.StructField("coordinates", T.ArrayType(T.ArrayType(T.ArrayType(T.DoubleType()))))]))])),
+    T.StructField("_corrupt", T.StringType()),
 ])
+PARSE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt"}
 
 POST_COLUMNS = ["line_id", "id", "created_at", "text", "lang", "user_id", "screen_name",
                 "user_lang", "image_url", "followers", "lat", "lon", "bbox"]
@@ -48,15 +50,16 @@ REJECT_REASONS = ["blank", "not_json", "no_id", "no_created_at", "no_text"]
 def _classified(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Attach the parsed struct ``_p``, typed fields and the reject reason ``_reason``."""
     value = F.col(value_col)
-    parsed = F.from_json(value, POST_SCHEMA)
+    parsed = F.from_json(value, POST_SCHEMA, PARSE_OPTIONS)
     df = lines.withColumn("_p", parsed)
     p = F.col("_p")
     text = F.coalesce(p["extended_tweet"]["full_text"], p["full_text"], p["text"])
     created = parse_created_at(p["created_at"])
     blank = F.regexp_like(F.coalesce(value, F.lit("")), F.lit(r"^[ \t\r\n]*$"))
-    # A parsed id proves the line was an object; only lines without one pay
-    # for the second, cheap check of whether they are JSON objects at all.
-    is_object = F.when(p["id"].isNotNull(), F.lit(True)).otherwise(
+    # A clean parse proves the line is a JSON object. Lines the parser flagged
+    # (cut-off text, or a field of the wrong type, which still yields partial
+    # fields) pay for a second check of the whole text.
+    is_object = F.when(p["_corrupt"].isNull() & p["id"].isNotNull(), F.lit(True)).otherwise(
         F.json_object_keys(value).isNotNull())
     object_start = F.regexp_like(value, F.lit(r"^\s*\{"))
     reason = (F.when(blank, F.lit("blank"))
