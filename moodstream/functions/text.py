@@ -89,25 +89,6 @@ def hashed_feature(token: Column, num_features: int = HASH_FEATURES) -> Column:
     return F.pmod(F.hash(token), F.lit(num_features)).cast("int")
 
 
-def term_counts(tokens: Column, num_features: int = HASH_FEATURES) -> Column:
-    """array<struct<feature int, tf bigint>> of hashed token counts, computed in the row.
-
-    Sorting the features and reading each distinct value's run length keeps the
-    work inside the row, so no shuffle is needed to count terms per post.
-    """
-    feats = F.array_sort(F.transform(tokens, lambda t: hashed_feature(t, num_features)))
-    distinct = F.array_distinct(feats)
-    total = F.size(feats)
-
-    def run(f: Column, i: Column) -> Column:
-        start = F.array_position(feats, f)
-        nxt = F.when(i + 1 < F.size(distinct), F.array_position(feats, F.get(distinct, i + 1))) \
-            .otherwise(total + 1)
-        return F.struct(f.alias("feature"), (nxt - start).cast("long").alias("tf"))
-
-    return F.transform(distinct, run)
-
-
 def keyword_words(text: Column) -> Column:
     """Distinct lower-cased words of a post: split at non letters/digits (Unicode)."""
     return F.array_distinct(F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != ""))
