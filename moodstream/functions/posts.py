@@ -51,8 +51,11 @@ def follower_tier_index(followers: Column) -> Column:
 
 
 def tier_label(tier_index: Column) -> Column:
-    """Label ("200" ... "1kk+") of a tier number."""
-    return F.element_at(F.array(*[F.lit(t) for t in TIER_LABELS]), tier_index)
+    """Label ("200" ... "1kk+") of a tier number; null stays null."""
+    expr = F.lit(None).cast("string")
+    for index in range(len(TIER_LABELS), 0, -1):
+        expr = F.when(tier_index == index, F.lit(TIER_LABELS[index - 1])).otherwise(expr)
+    return expr
 
 
 def follower_tier(followers: Column) -> Column:
