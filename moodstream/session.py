@@ -30,7 +30,14 @@ def build_session(master: str | None = None, app: str = "moodstream", **conf: st
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Bound each Arrow batch handed to Python by size as well as by rows:
+        # sequence rows carry hundreds of vectors each.
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(64 << 20),
         "spark.ui.enabled": "false",
+        # Spark already runs one task per core; a multi-threaded BLAS inside each
+        # Python task would oversubscribe the cores during model scoring.
+        "spark.executorEnv.OPENBLAS_NUM_THREADS": "1",
+        "spark.executorEnv.OMP_NUM_THREADS": "1",
     }
     defaults.update(conf)
     for key, value in defaults.items():

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from moodstream.functions.posts import original_image_url, post_date_text
 from moodstream.functions.records import encode_scored, follower_mix_line, language_mix_json, location_line, \
     scored_json
-from moodstream.functions.text import strip_newlines
+from moodstream.functions.text import embedding_tokens, strip_newlines
 from moodstream.operators import feed, naive_bayes, profiles, sentences, sequences
 from moodstream.operators.count_windows import DEFAULT_SIZE, DEFAULT_SLIDE, number_in_order, window_ids
 from moodstream.operators.parsing import parse_posts, split_lines
@@ -252,21 +252,37 @@ def stream_profile(lines: DataFrame, settings: StreamSettings, size: int = DEFAU
 # live sequence-model scores
 
 
-def sequence_rows(posts: DataFrame, vectors: DataFrame, model, session_tz: str = "UTC",
-                  min_chars: int = 5) -> DataFrame:
-    """Every eligible post scored by the sequence model on its serving layout."""
+def sequence_scores(posts: DataFrame, vectors: DataFrame, model, min_chars: int = 5,
+                    vocabulary: tuple | None = None) -> DataFrame:
+    """Eligible posts with ``p_positive`` from the sequence model on the serving layout.
+
+    With ``vocabulary`` (the broadcastable word table of
+    ``sequences.vocabulary_table``) scoring is a narrow map over the posts;
+    without it the tokens are joined to ``vectors`` and gathered per post.
+    """
     eligible = posts.filter(F.col("user_id").isNotNull() & (F.length("text") >= min_chars))
-    seqs = sequences.serving_sequences(eligible, vectors, min_chars=min_chars)
-    arrays = (seqs.groupBy("line_id", "length")
-              .agg(F.sort_array(F.collect_list(F.struct("step", "vector"))).alias("_s"))
-              .select("line_id", "length", F.transform("_s", lambda s: s["step"]).alias("steps_at"),
-                      F.transform("_s", lambda s: s["vector"]).alias("vectors")))
     base = eligible.select("line_id", "id", "screen_name", "text", "lat", "lon", "created_at")
-    joined = (base.join(arrays, "line_id", "left")
-              .withColumn("length", F.coalesce(F.col("length"), F.lit(sequences.MAX_STEPS)))
-              .withColumn("steps_at", F.coalesce(F.col("steps_at"), F.array().cast("array<int>")))
-              .withColumn("vectors", F.coalesce(F.col("vectors"), F.array().cast("array<array<float>>"))))
-    scored = sequences.score(model, joined, layout="padded", length_col="length")
+    if vocabulary is not None:
+        scored = sequences.score_serving(model, base.withColumn("tokens", embedding_tokens(F.col("text"))),
+                                         vocabulary)
+    else:
+        seqs = sequences.serving_sequences(eligible, vectors, min_chars=min_chars)
+        arrays = (seqs.groupBy("line_id", "length")
+                  .agg(F.sort_array(F.collect_list(F.struct("step", "vector"))).alias("_s"))
+                  .select("line_id", "length", F.transform("_s", lambda s: s["step"]).alias("steps_at"),
+                          F.transform("_s", lambda s: s["vector"]).alias("vectors")))
+        joined = (base.join(arrays, "line_id", "left")
+                  .withColumn("length", F.coalesce(F.col("length"), F.lit(sequences.MAX_STEPS)))
+                  .withColumn("steps_at", F.coalesce(F.col("steps_at"), F.array().cast("array<int>")))
+                  .withColumn("vectors", F.coalesce(F.col("vectors"), F.array().cast("array<array<float>>"))))
+        scored = sequences.score(model, joined, layout="padded", length_col="length")
+    return scored
+
+
+def sequence_rows(posts: DataFrame, vectors: DataFrame, model, session_tz: str = "UTC",
+                  min_chars: int = 5, vocabulary: tuple | None = None) -> DataFrame:
+    """Every eligible post scored by the sequence model, in the published field layout."""
+    scored = sequence_scores(posts, vectors, model, min_chars, vocabulary)
     return scored.select("line_id", F.concat(F.lit("dl4j"), F.col("id").cast("string")).alias("id"),
                          F.col("screen_name").alias("name"), "text", F.lit(0).alias("nlp"), F.lit(0).alias("nb"),
                          sequences.dl_polarity(F.col("p_positive")).alias("dl"), "lat", "lon",
@@ -277,6 +293,7 @@ def stream_sequence_sentiment(lines: DataFrame, vectors: DataFrame, model, setti
                               ) -> StreamingQuery:
     spark = lines.sparkSession
     tz = spark.conf.get("spark.sql.session.timeZone", "UTC")
+    vocabulary = sequences.vocabulary_table(vectors, model.config.input_size)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if not _non_empty(batch):
@@ -285,7 +302,7 @@ def stream_sequence_sentiment(lines: DataFrame, vectors: DataFrame, model, setti
         bad = rejects.count()
         if bad:
             log.warning("batch %d: skipped %d lines that are not valid posts", batch_id, bad)
-        rows = sequence_rows(posts, vectors, model, tz).persist()
+        rows = sequence_rows(posts, vectors, model, tz, vocabulary=vocabulary).persist()
         try:
             rows.write.mode("overwrite").parquet(f"{settings.output}/rows/batch={batch_id}")
             msgs = rows.withColumn("message", scored_json(*[F.col(c) for c in
