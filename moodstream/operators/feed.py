@@ -150,6 +150,20 @@ def sentiment_totals(feed: DataFrame) -> DataFrame:
                     F.coalesce("negative", F.lit(0)).alias("negative")))
 
 
+def tick_counts(feed: DataFrame, tick_seconds: int = 2) -> DataFrame:
+    """Positive and negative rows per method and tick of arrival time (a plain grouped sum)."""
+    counted = _counted(_method_rows(feed.select("feed", "received_at", "nlp", "nb", "dl")))
+    return (counted.withColumn("tick", epoch_floor(F.col("received_at"), tick_seconds))
+            .groupBy("method", "tick").agg(F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n")))
+
+
+def running_totals(per_tick: DataFrame) -> DataFrame:
+    """Totals up to the end of each tick, from the per-tick counts of ``tick_counts``."""
+    w = Window.partitionBy("method").orderBy("tick").rowsBetween(Window.unboundedPreceding, 0)
+    return per_tick.select("method", "tick", F.sum("_p").over(w).alias("positive"),
+                           F.sum("_n").over(w).alias("negative"))
+
+
 def sentiment_trend(feed: DataFrame, tick_seconds: int = 2) -> DataFrame:
     """Running totals per method, sampled at each tick in which the method's feed had rows.
 
@@ -157,12 +171,7 @@ def sentiment_trend(feed: DataFrame, tick_seconds: int = 2) -> DataFrame:
     over the ticks of one method, whose number depends on the time span, not
     on the number of rows.
     """
-    counted = _counted(_method_rows(feed.select("feed", "received_at", "nlp", "nb", "dl")))
-    per_tick = (counted.withColumn("tick", epoch_floor(F.col("received_at"), tick_seconds))
-                .groupBy("method", "tick").agg(F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n")))
-    w = Window.partitionBy("method").orderBy("tick").rowsBetween(Window.unboundedPreceding, 0)
-    return per_tick.select("method", "tick", F.sum("_p").over(w).alias("positive"),
-                           F.sum("_n").over(w).alias("negative"))
+    return running_totals(tick_counts(feed, tick_seconds))
 
 
 def geo_sentiment(scored: DataFrame, cell_degrees: float = 1.0) -> DataFrame:

@@ -56,6 +56,13 @@ def ingest_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.read_rows(spark, f"{settings.output}/store").select("line_id", "received_at", "topic", "value")
 
 
+def stream_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Running sentiment totals per method and 2-second tick, kept as streaming state."""
+    settings = replay_settings(spark, "stream-trend")
+    jobs.run(jobs.stream_trend(jobs.result_messages_stream(spark, folder), settings), settings)
+    return jobs.read_rows(spark, f"{settings.output}/trend").select("method", "tick", "positive", "negative")
+
+
 def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out Naive Bayes predictions from the saved and reloaded model."""
     return sentiment.naive_bayes_roundtrip(spark, folder)

@@ -57,6 +57,12 @@ def raw_lines_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
     return tables.stream_table(spark, folder, tables.POST_LINES, tables.POST_LINES_SCHEMA, max_files_per_trigger)
 
 
+def result_messages_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The stored result topics as a stream of appended Parquet files."""
+    return tables.stream_table(spark, folder, tables.RESULT_MESSAGES, tables.RESULT_MESSAGES_SCHEMA,
+                               max_files_per_trigger)
+
+
 def kafka_lines_stream(spark: SparkSession, servers: str, topics: str, starting: str = "latest") -> DataFrame:
     """Raw lines from Kafka topics as (line_id, received_at, topic, value).
 
@@ -433,6 +439,27 @@ def language_rollup(messages: DataFrame, settings: StreamSettings) -> StreamingQ
             .start(f"{settings.output}/rollup"))
 
 
+def stream_trend(messages: DataFrame, settings: StreamSettings, tick_seconds: int = 2) -> StreamingQuery:
+    """Sentiment totals maintained on the stream of result topics, for the trend chart.
+
+    Per-(method, tick) counts are the streaming aggregation state, so each
+    message is counted once however long the stream runs; the state grows with
+    the covered time span, not with the number of messages. Each batch
+    rewrites the running totals from that state.
+    """
+    merged = feed.merged_feed(feed.decode_scored_feed(messages), feed.decode_sequence_feed(messages))
+    counts = feed.tick_counts(merged, tick_seconds)
+
+    def handle(state: DataFrame, batch_id: int) -> None:
+        feed.running_totals(state).write.mode("overwrite").parquet(f"{settings.output}/trend")
+
+    return (counts.writeStream.queryName("stream_trend").outputMode("complete")
+            .option("checkpointLocation", f"{settings.checkpoint}/stream_trend")
+            .foreachBatch(handle)
+            .trigger(**({"availableNow": True} if settings.available_now else {"processingTime": settings.interval}))
+            .start())
+
+
 def read_rows(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read back the rows a job wrote (all batches)."""
     reader = spark.read.option("basePath", path)
