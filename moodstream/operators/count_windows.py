@@ -5,9 +5,11 @@ each record's global position 1..N in arrival order. ``row_number()`` over
 an unpartitioned window would send every row to one task, so numbering is
 done in ranges instead:
 
-1. one aggregate pass finds the span of the leading order column and N;
-2. the span is cut into at most ``max_ranges`` equal ranges, and a grouped
-   count per range gives a table whose size is bounded by ``max_ranges``;
+1. one aggregate pass finds N, and a second one approximate quantiles of the
+   leading order column, which cut it into at most ``max_ranges`` ranges of
+   about equal row counts (a burst of arrivals is spread over many ranges
+   instead of landing in one task); a grouped count per range gives a table
+   whose size is bounded by ``max_ranges``;
 3. a running sum over that small table gives each range's offset, which is
    broadcast back (its size is bounded, not data dependent);
 4. rows are numbered inside their range with ``row_number()``, partitioned
@@ -21,6 +23,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,6 +45,28 @@ def _leading_key(df: DataFrame, col: str) -> Column:
     return F.col(col).cast("long")
 
 
+def with_equal_count_ranges(df: DataFrame, key: str, ranges: int, out: str = "_range") -> DataFrame:
+    """Add ``out``, a range index of each row from approximate quantiles of ``key``.
+
+    The index is a non-decreasing function of the key (equal keys share a
+    range), so numbering stays exact whatever the quantiles' error; the error
+    only moves range sizes. The ``ranges - 1`` cut points are collected (a
+    bounded list) and the binary search per row runs JVM-side.
+    """
+    if ranges <= 1:
+        return df.withColumn(out, F.lit(0).cast("long"))
+    probs = [k / ranges for k in range(1, ranges)]
+    cuts = df.agg(F.percentile_approx(F.col(key).cast("double"), probs, max(10_000, 20 * ranges))).first()[0]
+    bounds = sorted(set(float(c) for c in cuts or [] if c is not None))
+    if not bounds:
+        return df.withColumn(out, F.lit(0).cast("long"))
+    splits = [-math.inf] + bounds + [math.inf]
+    bucketizer = Bucketizer(splits=splits, inputCol="_range_key", outputCol="_range_at")
+    keyed = df.withColumn("_range_key", F.col(key).cast("double"))
+    return (bucketizer.transform(keyed).withColumn(out, F.col("_range_at").cast("long"))
+            .drop("_range_key", "_range_at"))
+
+
 def number_in_order(df: DataFrame, order_cols: list[str], seq_col: str = "seq",
                     target_rows_per_range: int = TARGET_ROWS_PER_RANGE,
                     max_ranges: int = MAX_RANGES) -> tuple[DataFrame, int]:
@@ -54,17 +79,13 @@ def number_in_order(df: DataFrame, order_cols: list[str], seq_col: str = "seq",
     """
     lead = order_cols[0]
     keyed = df.withColumn("_key", _leading_key(df, lead)).filter(F.col("_key").isNotNull())
-    stats = keyed.agg(F.min("_key").alias("lo"), F.max("_key").alias("hi"),
-                      F.count(F.lit(1)).alias("n")).first()
+    stats = keyed.agg(F.count(F.lit(1)).alias("n")).first()
     spark = df.sparkSession
     if stats is None or not stats["n"]:
         return keyed.drop("_key").withColumn(seq_col, F.lit(None).cast("long")).limit(0), 0
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
+    n = stats["n"]
     ranges = max(1, min(max_ranges, math.ceil(n / target_rows_per_range)))
-    width = max(1.0, (float(hi) - float(lo)) / ranges)
-    # Double arithmetic is monotone in the key and cannot overflow on wide keys.
-    ranged = keyed.withColumn("_range", F.least(F.lit(ranges - 1), F.floor(
-        (F.col("_key").cast("double") - F.lit(float(lo))) / F.lit(width))).cast("long"))
+    ranged = with_equal_count_ranges(keyed, "_key", ranges)
     # At most `ranges` rows: the running sum runs over a table of bounded size.
     offsets = (ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_cnt"))
                .withColumn("_offset", F.coalesce(

@@ -69,3 +69,19 @@ def test_group_numbering_with_many_ranges(spark):
         members = sorted((r for r in rows if r[1] == g), key=lambda r: (r[2], r[0]))
         for k, r in enumerate(members):
             assert got[r[0]] == (k + 1, len(members))
+
+
+def test_burst_of_arrivals_is_spread_over_ranges(spark):
+    rng = random.Random(11)
+    base = dt.datetime(2026, 3, 1)
+    spread = [base + dt.timedelta(seconds=rng.randint(0, 10 * 86400)) for _ in range(2000)]
+    burst = [base + dt.timedelta(days=4, microseconds=rng.randint(0, 999_999)) for _ in range(1000)]
+    rows = list(enumerate(spread + burst))
+    df = spark.createDataFrame(rows, "line_id long, received_at timestamp")
+    keyed = df.withColumn("_key", F.unix_micros("received_at"))
+    sizes = [r["count"] for r in cw.with_equal_count_ranges(keyed, "_key", 30).groupBy("_range").count().collect()]
+    assert max(sizes) <= 3 * 3000 / 30
+    numbered, n = cw.number_in_order(df, ["received_at", "line_id"], target_rows_per_range=100)
+    got = {r.line_id: r.seq for r in numbered.collect()}
+    expected = {lid: k + 1 for k, (lid, _) in enumerate(sorted(rows, key=lambda r: (r[1], r[0])))}
+    assert n == 3000 and got == expected
