@@ -5,6 +5,8 @@ Each function takes a session and a table folder and returns a DataFrame.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,26 +44,37 @@ def replace_escaped_breaks(spark: SparkSession, folder: str) -> DataFrame:
     return lines.select("line_id", _replace_escaped_breaks(F.col("value")).alias("value"))
 
 
-def read_json_inferred(spark: SparkSession, folder: str, sample_rows: int = 2000) -> DataFrame:
-    """Parse raw lines with a schema inferred from a sample of the lines.
+def read_json_inferred(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse raw lines with a schema inferred from every JSON object line.
 
-    The schema comes from JSON inference over a bounded sample of object
-    lines; the whole table is then parsed with it. Lines that do not fit come
-    back with null fields and the raw text in ``_corrupt_record``.
+    Inference is one distributed aggregate (``schema_of_variant_agg``) that
+    merges the shapes of all object lines with partial aggregation, so no
+    line is collected and none is skipped; the whole table is then parsed
+    with the merged schema. Lines that do not fit come back with null fields
+    and the raw text in ``_corrupt_record``.
     """
     lines = read_post_lines(spark, folder)
     objects = lines.filter(F.regexp_like("value", F.lit(r"^\s*\{")))
-    sample = [r.value for r in objects.select("value").limit(sample_rows).collect()]
-    if not sample:
+    shape = objects.select(F.schema_of_variant_agg(F.try_parse_json("value"))).first()[0]
+    if not shape or not shape.startswith("OBJECT<"):
         return lines.select("line_id")
-    inferred = spark.read.json(spark.sparkContext.parallelize(sample, 1)).schema
-    fields = [f for f in inferred.fields if f.name != "_corrupt_record"]
-    from pyspark.sql import types as T
-    schema = T.StructType(fields + [T.StructField("_corrupt_record", T.StringType())])
-    parsed = F.from_json("value", schema, {"columnNameOfCorruptRecord": "_corrupt_record"})
+    schema = variant_shape_to_ddl(shape)
+    parsed = F.from_json("value", f"{schema[:-1]}, _corrupt_record: STRING>",
+                         {"columnNameOfCorruptRecord": "_corrupt_record"})
     return lines.select("line_id", parsed.alias("_j")).select("line_id", "_j.*")
 
 
+def variant_shape_to_ddl(shape: str) -> str:
+    """A merged variant shape (``OBJECT<name: TYPE, ...>``) as a struct type string.
+
+    Objects become structs with quoted field names; exact decimals become
+    doubles, as JSON inference reads numbers with fractions.
+    """
+    ddl = re.sub(r"(<|, )([^<>,:`]+): ", lambda m: f"{m.group(1)}`{m.group(2)}`: ", shape)
+    ddl = ddl.replace("OBJECT<", "STRUCT<")
+    return re.sub(r"DECIMAL\(\d+,\s*\d+\)", "DOUBLE", ddl)
+
+
 def track_keywords(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.track_keywords(parse_posts(spark, folder), read_track_terms(spark, folder))
 

@@ -58,3 +58,17 @@ def test_no_line_fails_the_job(spark):
     posts, rejects = parsing.split_lines(lines(spark, junk))
     assert posts.count() + rejects.count() == len(junk)
     assert rejects.filter(F.col("reason").isNull()).count() == 0
+
+
+def test_variant_shape_becomes_a_struct_type(spark):
+    from pyspark.sql import functions as F
+
+    from moodstream.plans.posts import variant_shape_to_ddl
+    shape = ("OBJECT<a b: STRING, geo: OBJECT<coordinates: ARRAY<DECIMAL(9,6)>, type: STRING>, "
+             "id: BIGINT, tags: ARRAY<OBJECT<x: BOOLEAN>>>")
+    ddl = variant_shape_to_ddl(shape)
+    assert ddl == ("STRUCT<`a b`: STRING, `geo`: STRUCT<`coordinates`: ARRAY<DOUBLE>, `type`: STRING>, "
+                   "`id`: BIGINT, `tags`: ARRAY<STRUCT<`x`: BOOLEAN>>>")
+    row = spark.createDataFrame([('{"a b": "v", "geo": {"coordinates": [1.5, 2.25]}, "id": 7}',)], "value string") \
+        .select(F.from_json("value", ddl).alias("j")).first()["j"]
+    assert row["a b"] == "v" and row["geo"]["coordinates"] == [1.5, 2.25] and row["id"] == 7
