@@ -34,6 +34,8 @@ DEFAULT_SIZE = 100
 DEFAULT_SLIDE = 80
 TARGET_ROWS_PER_RANGE = 4_000_000
 MAX_RANGES = 1 << 16
+# Ranges per group: a binary search over this many cut points runs per row.
+MAX_GROUP_RANGES = 1 << 12
 
 
 def _leading_key(df: DataFrame, col: str) -> Column:
@@ -101,34 +103,54 @@ def number_in_order(df: DataFrame, order_cols: list[str], seq_col: str = "seq",
     return numbered, int(n)
 
 
+def _upper_bound(cuts: Column, key: Column, max_len: int) -> Column:
+    """Number of entries of the sorted array ``cuts`` that are <= ``key`` (a binary search)."""
+    steps = max(1, math.ceil(math.log2(max_len + 1)) + 1)
+
+    def step(acc, _):
+        mid = F.floor((acc["lo"] + acc["hi"]) / 2).cast("int")
+        go_right = F.element_at(cuts, mid + 1) <= key
+        done = acc["lo"] >= acc["hi"]
+        return F.when(done, acc).otherwise(F.when(
+            go_right, F.struct((mid + 1).alias("lo"), acc["hi"].alias("hi")))
+            .otherwise(F.struct(acc["lo"].alias("lo"), mid.alias("hi"))))
+
+    start = F.struct(F.lit(0).alias("lo"), F.size(cuts).cast("int").alias("hi"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step)["lo"]
+
+
 def number_within_groups(df: DataFrame, group_cols: list[str], order_cols: list[str], seq_col: str = "seq",
                          count_col: str | None = None, target_rows_per_range: int = TARGET_ROWS_PER_RANGE,
-                         max_ranges: int = MAX_RANGES) -> DataFrame:
+                         max_ranges: int = MAX_GROUP_RANGES) -> DataFrame:
     """Add ``seq_col``: the 1-based position of each row within its group, in ``order_cols`` order.
 
-    The same range scheme as ``number_in_order``, per group: each group's span
-    of the leading order column is cut into ranges sized to the group, ranges
-    are counted, offsets are running sums per group, and rows are numbered
-    inside (group, range). A large group is spread over many tasks. The small
-    per-group and per-range tables are joined with plain joins, which
-    adaptive execution turns into broadcasts when they are small.
-    ``count_col`` optionally carries the group's row count.
+    The range scheme of ``number_in_order``, per group. A group larger than
+    ``target_rows_per_range`` is cut into ranges of about equal row counts
+    at approximate quantiles of its leading order column, found by one
+    grouped aggregate over the large groups only; each row finds its range
+    by a binary search over its group's cut points. Ranges are counted, the
+    offsets are running sums per group, and rows are numbered inside
+    (group, range), so a group holding a third of all rows is spread over
+    many tasks. Small groups are one range each, which keeps the offset
+    table near the number of groups. ``count_col`` optionally carries the
+    group's row count.
     """
     lead = order_cols[0]
-    keyed = df.withColumn("_key", _leading_key(df, lead)).filter(F.col("_key").isNotNull())
-    ranges = F.least(F.lit(max_ranges), F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(target_rows_per_range))))
-    stats = (keyed.groupBy(*group_cols)
-             .agg(F.min("_key").alias("_lo"), F.max("_key").alias("_hi"), F.count(F.lit(1)).alias("_n"))
-             .withColumn("_ranges", ranges)
-             .withColumn("_width", (F.col("_hi").cast("double") - F.col("_lo").cast("double"))
-                         / F.col("_ranges")))
-    # Monotone in the key (in double arithmetic, so wide keys cannot overflow):
-    # rows with equal keys always share a range.
-    offset_in_span = F.col("_key").cast("double") - F.col("_lo").cast("double")
-    position = F.when(F.col("_width") > 0, F.floor(offset_in_span / F.col("_width"))) \
-        .otherwise(F.lit(0))
-    ranged = (keyed.join(stats, group_cols)
-              .withColumn("_range", F.least(F.col("_ranges") - 1, position).cast("long")))
+    keyed = df.withColumn("_key", _leading_key(df, lead).cast("double")).filter(F.col("_key").isNotNull())
+    sizes = keyed.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
+    largest = sizes.agg(F.max("_n")).first()[0] or 0
+    parts = max(1, min(max_ranges, math.ceil(largest / target_rows_per_range)))
+    if parts > 1:
+        probs = [k / parts for k in range(1, parts)]
+        big = sizes.filter(F.col("_n") > target_rows_per_range).select(*group_cols)
+        cuts = (keyed.join(big, group_cols, "left_semi").groupBy(*group_cols)
+                .agg(F.percentile_approx("_key", probs, max(10_000, 20 * parts)).alias("_cuts")))
+        with_cuts = sizes.join(cuts, group_cols, "left")
+        ranged = keyed.join(with_cuts, group_cols).withColumn(
+            "_range", F.when(F.col("_cuts").isNull(), F.lit(0))
+            .otherwise(_upper_bound(F.col("_cuts"), F.col("_key"), parts - 1)).cast("long"))
+    else:
+        ranged = keyed.join(sizes, group_cols).withColumn("_range", F.lit(0).cast("long"))
     prior = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (ranged.groupBy(*group_cols, "_range").agg(F.count(F.lit(1)).alias("_cnt"))
                .withColumn("_offset", F.coalesce(F.sum("_cnt").over(prior), F.lit(0)))
@@ -138,7 +160,7 @@ def number_within_groups(df: DataFrame, group_cols: list[str], order_cols: list[
            .withColumn(seq_col, F.col("_offset") + F.row_number().over(within)))
     if count_col:
         out = out.withColumn(count_col, F.col("_n"))
-    return out.drop("_key", "_range", "_offset", "_lo", "_hi", "_n", "_width", "_ranges")
+    return out.drop("_key", "_range", "_offset", "_n", "_cuts")
 
 
 def window_ids(seq: Column, total: Column | int, size: int = DEFAULT_SIZE,

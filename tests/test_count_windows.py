@@ -85,3 +85,39 @@ def test_burst_of_arrivals_is_spread_over_ranges(spark):
     got = {r.line_id: r.seq for r in numbered.collect()}
     expected = {lid: k + 1 for k, (lid, _) in enumerate(sorted(rows, key=lambda r: (r[1], r[0])))}
     assert n == 3000 and got == expected
+
+
+def test_hot_group_with_heavy_tail_is_split_evenly(spark):
+    rng = random.Random(8)
+    # one group holds most rows, with values spread over six orders of magnitude
+    rows = [(i, "hot", 10 ** rng.uniform(0, 6)) for i in range(3000)] + \
+           [(3000 + i, rng.choice("abc"), rng.random()) for i in range(300)] + [(4000, "hot", 5.0), (4001, "hot", 5.0)]
+    df = spark.createDataFrame(rows, "id long, g string, y double")
+    numbered = cw.number_within_groups(df, ["g"], ["y", "id"], count_col="n", target_rows_per_range=100)
+    got = {r.id: (r.seq, r.n) for r in numbered.collect()}
+    for g in ["hot", "a", "b", "c"]:
+        members = sorted((r for r in rows if r[1] == g), key=lambda r: (r[2], r[0]))
+        assert [got[r[0]] for r in members] == [(k + 1, len(members)) for k in range(len(members))]
+
+
+def test_upper_bound_search(spark):
+    cuts = [1.0, 2.0, 2.0, 5.0]
+    df = spark.createDataFrame([(float(k) / 2,) for k in range(14)], "k double")
+    got = df.select("k", cw._upper_bound(F.array(*[F.lit(c) for c in cuts]), F.col("k"), len(cuts)).alias("u"))
+    assert all(r.u == sum(1 for c in cuts if c <= r.k) for r in got.collect())
+
+
+@pytest.mark.parametrize("p,n", [(7, 3), (2, 9), (5, 5), (0, 4)])
+def test_balanced_positions_follow_the_alternation_laws(spark, p, n):
+    from moodstream.operators.sequences import balanced_batches
+    reviews = spark.createDataFrame([(f"pos{i}", 0) for i in range(p)] + [(f"neg{i}", 1) for i in range(n)],
+                                    "path string, label_index int")
+    got = balanced_batches(reviews, batch_size=2).collect()
+    positions = sorted(r.position for r in got)
+    assert positions == list(range(p + n))
+    by_position = {r.position: r.label_index for r in got}
+    for k in range(2 * min(p, n)):
+        assert by_position[k] == k % 2
+    larger = 0 if p > n else 1
+    assert all(by_position[k] == larger for k in range(2 * min(p, n), p + n))
+    assert all(r.batch == r.position // 2 for r in got)
