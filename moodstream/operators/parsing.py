@@ -51,7 +51,10 @@ def _classified(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Attach the parsed struct ``_p``, typed fields and the reject reason ``_reason``."""
     value = F.col(value_col)
     parsed = F.from_json(value, POST_SCHEMA, PARSE_OPTIONS)
-    df = lines.withColumn("_p", parsed)
+    # The parse sits in a one-row generator: predicates on its output cannot be
+    # pushed below it and inlined, so each line is parsed once, not once per
+    # reference in the validity checks.
+    df = lines.select("*", F.inline(F.array(F.struct(parsed.alias("_p")))))
     p = F.col("_p")
     text = F.coalesce(p["extended_tweet"]["full_text"], p["full_text"], p["text"])
     created = parse_created_at(p["created_at"])
