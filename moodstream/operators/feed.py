@@ -13,6 +13,7 @@ from moodstream.functions.polarity import mood, mood_emoji
 from moodstream.functions.posts import epoch_floor
 from moodstream.functions.records import decode_scored, missing_point_to_null, scored_reject_reason
 from moodstream.functions.text import text_preview
+from moodstream.operators.parsing import with_computed_once
 
 FEED_COLUMNS = ["msg_id", "received_at", "id", "name", "text", "nlp", "nb", "dl", "lat", "lon", "image", "date"]
 SCORED_TOPIC = "tweet_result"
@@ -33,8 +34,8 @@ def decode_scored_feed(messages: DataFrame) -> DataFrame:
     """Typed rows of the delimited scored topic; broken records give no row."""
     rec = decode_scored(F.col("value"))
     lat, lon = missing_point_to_null(F.col("_r.lat"), F.col("_r.lon"))
-    return (_topic(messages, SCORED_TOPIC).select("msg_id", "received_at", rec.alias("_r"))
-            .filter(F.col("_r").isNotNull())
+    decoded = with_computed_once(_topic(messages, SCORED_TOPIC).select("msg_id", "received_at", "value"), rec, "_r")
+    return (decoded.filter(F.col("_r").isNotNull())
             .select("msg_id", "received_at", "_r.id", "_r.name", "_r.text", "_r.nlp", "_r.nb", "_r.dl",
                     lat.alias("lat"), lon.alias("lon"), "_r.image", "_r.date")
             .select(*FEED_COLUMNS))
@@ -60,7 +61,7 @@ def decode_sequence_feed(messages: DataFrame) -> DataFrame:
     def get(path: str, dtype: str) -> Column:
         return F.try_variant_get(F.col("_v"), path, dtype)
 
-    rows = (_topic(messages, SEQUENCE_TOPIC).select("msg_id", "received_at", v.alias("_v"))
+    rows = (with_computed_once(_topic(messages, SEQUENCE_TOPIC).select("msg_id", "received_at", "value"), v, "_v")
             .filter(_sequence_valid(F.col("_v"))))
     lat, lon = missing_point_to_null(get("$.latitude", "double"), get("$.longitude", "double"))
     return rows.select("msg_id", "received_at", get("$.id", "string").alias("id"),

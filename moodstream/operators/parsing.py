@@ -47,14 +47,21 @@ POST_COLUMNS = ["line_id", "id", "created_at", "text", "lang", "user_id", "scree
 REJECT_REASONS = ["blank", "not_json", "no_id", "no_created_at", "no_text"]
 
 
+def with_computed_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
+    """Add ``expr`` as column ``name``, evaluated once per row.
+
+    The value comes out of a one-row generator, so the optimizer cannot push
+    later predicates below it and inline a costly parse into every reference.
+    """
+    return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))
+
+
 def _classified(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Attach the parsed struct ``_p``, typed fields and the reject reason ``_reason``."""
     value = F.col(value_col)
     parsed = F.from_json(value, POST_SCHEMA, PARSE_OPTIONS)
-    # The parse sits in a one-row generator: predicates on its output cannot be
-    # pushed below it and inlined, so each line is parsed once, not once per
-    # reference in the validity checks.
-    df = lines.select("*", F.inline(F.array(F.struct(parsed.alias("_p")))))
+    # Parsed once per line, not once per reference in the validity checks.
+    df = with_computed_once(lines, parsed, "_p")
     p = F.col("_p")
     text = F.coalesce(p["extended_tweet"]["full_text"], p["full_text"], p["text"])
     created = parse_created_at(p["created_at"])
