@@ -164,7 +164,19 @@ def _state_path(settings: StreamSettings, branch: str, batch_id: int) -> str:
 
 def _previous_state(spark: SparkSession, settings: StreamSettings, branch: str, batch_id: int
                     ) -> tuple[int, DataFrame | None]:
-    """Count and carried records committed by the latest batch before ``batch_id``."""
+    """Count and carried records committed by the latest batch before ``batch_id``.
+
+    The state of batch ``batch_id - 1`` is read directly; only when that batch
+    wrote none (it was empty) are the earlier states listed.
+    """
+    def unpack(state: DataFrame) -> tuple[int, DataFrame]:
+        count = state.agg(F.max("total")).first()[0] or 0
+        return int(count), state.filter(F.col("seq").isNotNull()).select("seq", "key")
+
+    try:
+        return unpack(spark.read.parquet(_state_path(settings, branch, batch_id - 1)))
+    except AnalysisException:
+        pass
     root = f"{settings.checkpoint}/window_state/{branch}"
     try:
         saved = spark.read.parquet(root)
@@ -173,9 +185,7 @@ def _previous_state(spark: SparkSession, settings: StreamSettings, branch: str,
     last = saved.filter(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
     if last is None:
         return 0, None
-    state = saved.filter(F.col("batch") == last)
-    count = state.agg(F.max("total")).first()[0] or 0
-    return int(count), state.filter(F.col("seq").isNotNull()).select("seq", "key")
+    return unpack(saved.filter(F.col("batch") == last).drop("batch"))
 
 
 def windows_in_batch(records: DataFrame, prev_count: int, carried: DataFrame | None,
