@@ -269,7 +269,7 @@ def stream_profile(lines: DataFrame, settings: StreamSettings, size: int = DEFAU
 
 
 def sequence_scores(posts: DataFrame, vectors: DataFrame, model, min_chars: int = 5,
-                    vocabulary: tuple | None = None) -> DataFrame:
+                    vocabulary: tuple | None = None, dtype=sequences.SCORE_DTYPE) -> DataFrame:
     """Eligible posts with ``p_positive`` from the sequence model on the serving layout.
 
     With ``vocabulary`` (the broadcastable word table of
@@ -280,7 +280,7 @@ def sequence_scores(posts: DataFrame, vectors: DataFrame, model, min_chars: int
     base = eligible.select("line_id", "id", "screen_name", "text", "lat", "lon", "created_at")
     if vocabulary is not None:
         scored = sequences.score_serving(model, base.withColumn("tokens", embedding_tokens(F.col("text"))),
-                                         vocabulary)
+                                         vocabulary, dtype=dtype)
     else:
         seqs = sequences.serving_sequences(eligible, vectors, min_chars=min_chars)
         arrays = (seqs.groupBy("line_id", "length")
@@ -291,7 +291,7 @@ def sequence_scores(posts: DataFrame, vectors: DataFrame, model, min_chars: int
                   .withColumn("length", F.coalesce(F.col("length"), F.lit(sequences.MAX_STEPS)))
                   .withColumn("steps_at", F.coalesce(F.col("steps_at"), F.array().cast("array<int>")))
                   .withColumn("vectors", F.coalesce(F.col("vectors"), F.array().cast("array<array<float>>"))))
-        scored = sequences.score(model, joined, layout="padded", length_col="length")
+        scored = sequences.score(model, joined, layout="padded", length_col="length", dtype=dtype)
     return scored
 
 
