@@ -36,9 +36,25 @@ def training_rows(spark: SparkSession, folder: str, subset: str, stops: list[str
                           word_tokens(F.col("status"), stops).alias("tokens"))
 
 
+# Saved models of this application, keyed by table folder and stop words: the
+# jobs of one session that score with the same model train it once.
+_SAVED_MODELS: dict[tuple, nb.NaiveBayesModel] = {}
+
+
 def fit_naive_bayes(spark: SparkSession, folder: str, stops: list[str] | None = None) -> nb.NaiveBayesModel:
+    """Train on the 'train' rows, save under the shared work folder and return the saved model.
+
+    Scoring jobs read the saved weight table, so their plans do not carry the
+    training lineage; within one application the model is trained once per
+    table folder and stop-word list.
+    """
     stops = stop_words(spark, folder) if stops is None else stops
-    return nb.train(training_rows(spark, folder, "train", stops).select("label", "tokens"))
+    key = (spark.sparkContext.applicationId, folder, tuple(stops))
+    if key not in _SAVED_MODELS:
+        path = work_path(spark, "naive-bayes-model")
+        nb.save(nb.train(training_rows(spark, folder, "train", stops).select("label", "tokens")), path)
+        _SAVED_MODELS[key] = nb.load(spark, path)
+    return _SAVED_MODELS[key]
 
 
 def train_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
