@@ -83,6 +83,11 @@ def nb_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return nb.confusion(validate_naive_bayes(spark, folder))
 
 
+def nb_classification_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision, recall and F1 per label of the held-out predictions, and the accuracy."""
+    return nb.classification_report(validate_naive_bayes(spark, folder))
+
+
 def naive_bayes_roundtrip(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
     """Held-out predictions from the model after saving and reloading it."""
     stops = stop_words(spark, folder)

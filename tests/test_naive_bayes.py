@@ -90,3 +90,23 @@ def test_labeled_csv_round_trip(spark, tmp_dir):
     back = read_labeled_csv(spark, path).collect()
     assert sorted((r.polarity, r.tweet_id, r.status or "") for r in back) == \
         sorted((r[0], r[1], r[5] or "") for r in rows)
+
+
+def test_classification_report_equals_a_python_count(spark, sf0001):
+    from moodstream.plans import sentiment
+    rows = sentiment.validate_naive_bayes(spark, sf0001).select("actual", "predicted").collect()
+    report = {r.label: r for r in sentiment.nb_classification_report(spark, sf0001).collect()}
+    labels = {int(r.actual) for r in rows} | {int(r.predicted) for r in rows}
+    assert set(report) == labels
+    correct = sum(r.actual == r.predicted for r in rows)
+    for c in labels:
+        tp = sum(1 for r in rows if r.actual == c and r.predicted == c)
+        drawn = sum(1 for r in rows if r.actual == c)
+        called = sum(1 for r in rows if r.predicted == c)
+        got = report[c]
+        assert got.support == drawn
+        assert got.precision == (tp / called if called else None)
+        assert got.recall == (tp / drawn if drawn else None)
+        assert abs(got.accuracy - correct / len(rows)) < 1e-12
+        if got.precision and got.recall:
+            assert abs(got.f1 - 2 * got.precision * got.recall / (got.precision + got.recall)) < 1e-12
