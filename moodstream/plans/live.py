@@ -56,6 +56,13 @@ def ingest_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.read_rows(spark, f"{settings.output}/store").select("line_id", "received_at", "topic", "value")
 
 
+def hourly_language_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts per creation hour and language bucket, counted on the replayed raw stream."""
+    settings = replay_settings(spark, "hourly-volume")
+    jobs.run(jobs.hourly_language_volume(jobs.raw_lines_stream(spark, folder), settings), settings)
+    return jobs.read_rows(spark, f"{settings.output}/volume").select("hour", "bucket", "posts")
+
+
 def stream_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Running sentiment totals per method and 2-second tick, kept as streaming state."""
     settings = replay_settings(spark, "stream-trend")

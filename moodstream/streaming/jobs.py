@@ -39,7 +39,6 @@ log = logging.getLogger(__name__)
 
 BATCH_INTERVAL = "15 seconds"
 RUN_MINUTES = 60
-DEDUPE_HORIZON = "2 days"
 
 
 @dataclass
@@ -391,16 +390,23 @@ def ingest_raw_lines(lines: DataFrame, settings: StreamSettings) -> StreamingQue
     return _start(lines, settings, handle, "ingest_raw_lines")
 
 
-def hourly_language_volume(lines: DataFrame, settings: StreamSettings, horizon: str = DEDUPE_HORIZON
+def hourly_language_volume(lines: DataFrame, settings: StreamSettings, horizon: str | None = None
                            ) -> StreamingQuery:
     """Posts per creation hour and bucket on the stream; late posts count in their own hour.
 
-    Redeliveries within ``horizon`` of arrival are dropped by a watermark-bounded
-    de-duplication, and the counts are kept as streaming state (one row per
-    hour and bucket), written in full at each batch.
+    Redeliveries are dropped by streaming de-duplication on the post id. By
+    default it is exact: every id seen is kept as state, which grows with the
+    number of distinct posts (use a RocksDB state store on a cluster). With
+    ``horizon`` (such as "2 days") only redeliveries that arrive within that
+    time of the first copy are dropped, and the id state is bounded by it.
+    The counts are streaming state too (one row per hour and bucket), written
+    in full at each batch.
     """
     posts = parse_posts(lines, keep=["received_at"])
-    unique = posts.withWatermark("received_at", horizon).dropDuplicatesWithinWatermark(["id"])
+    if horizon is None:
+        unique = posts.dropDuplicates(["id"])
+    else:
+        unique = posts.withWatermark("received_at", horizon).dropDuplicatesWithinWatermark(["id"])
     counts = profiles.hourly_language_volume(unique)
     return (counts.writeStream.queryName("hourly_language_volume").outputMode("complete")
             .option("checkpointLocation", f"{settings.checkpoint}/hourly_language_volume")

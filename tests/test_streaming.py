@@ -55,3 +55,18 @@ def test_stream_profile_across_batches_and_restart(spark, sf0001):
 def test_ingest_keeps_every_line(spark, sf0001):
     stored = live.ingest_raw_lines(spark, sf0001)
     assert rows(stored) == rows(read_post_lines(spark, sf0001).select("line_id", "received_at", "topic", "value"))
+
+
+def test_hourly_volume_on_the_stream_survives_a_restart(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="moodstream-split-")
+    table = os.path.join(folder, "post_lines.parquet")
+    parts = _arrival_parts(spark, sf0001, 3)
+    root = tempfile.mkdtemp(prefix="moodstream-volume-")
+    settings = jobs.StreamSettings(checkpoint=f"{root}/checkpoint", output=f"{root}/output", available_now=True)
+    for first, last in [(0, 2), (2, 3)]:
+        for part in parts[first:last]:
+            part.coalesce(1).write.mode("append").parquet(table)
+        stream = jobs.raw_lines_stream(spark, folder, max_files_per_trigger=1)
+        jobs.run(jobs.hourly_language_volume(stream, settings), settings)
+    streamed = jobs.read_rows(spark, f"{settings.output}/volume").select("hour", "bucket", "posts")
+    assert rows(streamed) == rows(posts.hourly_language_volume(spark, sf0001))
