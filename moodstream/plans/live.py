@@ -63,6 +63,27 @@ def hourly_language_volume(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.read_rows(spark, f"{settings.output}/volume").select("hour", "bucket", "posts")
 
 
+def relay_scored_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded scored-topic rows, relayed from the replayed result stream (rejects quarantined)."""
+    settings = replay_settings(spark, "relay-scored")
+    jobs.run(jobs.relay_scored_feed(jobs.result_messages_stream(spark, folder), settings), settings)
+    return jobs.read_rows(spark, f"{settings.output}/rows").drop("batch")
+
+
+def relay_sequence_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded sequence-topic rows, relayed from the replayed result stream (rejects quarantined)."""
+    settings = replay_settings(spark, "relay-sequence")
+    jobs.run(jobs.relay_sequence_feed(jobs.result_messages_stream(spark, folder), settings), settings)
+    return jobs.read_rows(spark, f"{settings.output}/rows").drop("batch")
+
+
+def language_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-mix messages folded into five languages, on the replayed result stream."""
+    settings = replay_settings(spark, "language-rollup")
+    jobs.run(jobs.language_rollup(jobs.result_messages_stream(spark, folder), settings), settings)
+    return jobs.read_rows(spark, f"{settings.output}/rollup")
+
+
 def stream_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Running sentiment totals per method and 2-second tick, kept as streaming state."""
     settings = replay_settings(spark, "stream-trend")

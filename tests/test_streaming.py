@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -70,3 +72,12 @@ def test_hourly_volume_on_the_stream_survives_a_restart(spark, sf0001):
         jobs.run(jobs.hourly_language_volume(stream, settings), settings)
     streamed = jobs.read_rows(spark, f"{settings.output}/volume").select("hour", "bucket", "posts")
     assert rows(streamed) == rows(posts.hourly_language_volume(spark, sf0001))
+
+
+@pytest.mark.parametrize("name", ["relay_scored_feed", "relay_sequence_feed", "language_rollup"])
+def test_result_stream_relays_equal_batch_jobs(spark, sf0001, name):
+    streamed = getattr(live, name)(spark, sf0001)
+    batch = getattr(dashboard, name)(spark, sf0001)
+    assert sorted(streamed.columns) == sorted(batch.columns)
+    assert rows(streamed.select(*batch.columns)) == rows(batch)
+    assert batch.count() > 0
