@@ -56,6 +56,14 @@ def ingest_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.read_rows(spark, f"{settings.output}/store").select("line_id", "received_at", "topic", "value")
 
 
+def dedupe_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per post id with its first arrival and copy count, kept on the replayed raw stream."""
+    settings = replay_settings(spark, "dedupe-posts")
+    jobs.run(jobs.dedupe_posts(jobs.raw_lines_stream(spark, folder), settings), settings)
+    return jobs.read_latest_changes(spark, f"{settings.output}/changes", "id").select(
+        "id", "line_id", "received_at", "created_at", "copies")
+
+
 def hourly_language_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Posts per creation hour and language bucket, counted on the replayed raw stream."""
     settings = replay_settings(spark, "hourly-volume")

@@ -30,6 +30,7 @@ from moodstream.functions.records import encode_scored, follower_mix_line, langu
 from moodstream.functions.text import embedding_tokens, strip_newlines
 from moodstream.operators import feed, naive_bayes, profiles, sentences, sequences
 from moodstream.operators.count_windows import DEFAULT_SIZE, DEFAULT_SLIDE, number_in_order, window_ids
+from moodstream.operators import parsing
 from moodstream.operators.parsing import parse_posts, split_lines
 from moodstream.plans.sentiment import english, score_posts
 from moodstream.sources import tables
@@ -415,6 +416,36 @@ def hourly_language_volume(lines: DataFrame, settings: StreamSettings, horizon:
             .start())
 
 
+def dedupe_posts(lines: DataFrame, settings: StreamSettings) -> StreamingQuery:
+    """One row per post id on the stream: first arrival and copy count, as streaming state.
+
+    The aggregation keyed by id runs in update mode, so each micro-batch
+    writes only the ids it touched, with their full current state; a
+    redelivery in a later batch updates its id (copies) instead of adding a
+    row. ``read_latest_changes`` turns the change log into the table.
+    """
+    posts = parse_posts(lines, keep=["received_at"])
+    table = parsing.dedupe_posts(posts)
+
+    def handle(changes: DataFrame, batch_id: int) -> None:
+        changes.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite") \
+            .parquet(f"{settings.output}/changes/batch={batch_id}")
+
+    return (table.writeStream.queryName("dedupe_posts").outputMode("update")
+            .option("checkpointLocation", f"{settings.checkpoint}/dedupe_posts")
+            .foreachBatch(handle)
+            .trigger(**({"availableNow": True} if settings.available_now else {"processingTime": settings.interval}))
+            .start())
+
+
+def read_latest_changes(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """The current table from an update-mode change log: the latest written row of each key."""
+    changes = spark.read.parquet(path)
+    cols = [c for c in changes.columns if c not in (key, "batch", "batch_id")]
+    latest = F.max_by(F.struct(*cols), F.col("batch_id"))
+    return changes.groupBy(key).agg(latest.alias("_l")).select(key, "_l.*")
+
+
 def relay_scored_feed(messages: DataFrame, settings: StreamSettings) -> StreamingQuery:
     """Decode the delimited topic per batch; quarantine rejects; relay JSON to the dashboard."""
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -81,3 +81,21 @@ def test_result_stream_relays_equal_batch_jobs(spark, sf0001, name):
     assert sorted(streamed.columns) == sorted(batch.columns)
     assert rows(streamed.select(*batch.columns)) == rows(batch)
     assert batch.count() > 0
+
+
+def test_dedupe_on_the_stream_updates_rather_than_adds(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="moodstream-split-")
+    table = os.path.join(folder, "post_lines.parquet")
+    parts = _arrival_parts(spark, sf0001, 3)
+    root = tempfile.mkdtemp(prefix="moodstream-dedupe-")
+    settings = jobs.StreamSettings(checkpoint=f"{root}/checkpoint", output=f"{root}/output", available_now=True)
+    for first, last in [(0, 2), (2, 3)]:
+        for part in parts[first:last]:
+            part.coalesce(1).write.mode("append").parquet(table)
+        stream = jobs.raw_lines_stream(spark, folder, max_files_per_trigger=1)
+        jobs.run(jobs.dedupe_posts(stream, settings), settings)
+    streamed = jobs.read_latest_changes(spark, f"{settings.output}/changes", "id").select(
+        "id", "line_id", "received_at", "created_at", "copies")
+    batch = posts.dedupe_posts(spark, sf0001)
+    assert rows(streamed) == rows(batch)
+    assert batch.filter(F.col("copies") > 1).count() > 0
