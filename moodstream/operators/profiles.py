@@ -106,6 +106,35 @@ def account_profiles(posts: DataFrame) -> DataFrame:
                     follower_tier(F.col("_l.followers")).alias("tier"), "posts", "first_seen", "last_seen"))
 
 
+def profile_updates(unique_posts: DataFrame) -> DataFrame:
+    """Per account, from posts that are unique by id: latest-state struct, posts, first and last seen."""
+    latest = F.max(F.struct("created_at", "received_at", "line_id", "screen_name", "image_url", "followers"))
+    return (unique_posts.filter(F.col("user_id").isNotNull()).groupBy("user_id")
+            .agg(latest.alias("latest"), F.count(F.lit(1)).alias("posts"),
+                 F.min("created_at").alias("first_seen"), F.max("created_at").alias("last_seen")))
+
+
+def merge_profiles(current: DataFrame | None, updates: DataFrame) -> DataFrame:
+    """Upsert ``updates`` into the account table ``current`` (both as ``profile_updates`` rows).
+
+    The newer state wins by (created_at, received_at, line_id), so an older
+    post never overwrites a newer one; post counts add, which is exact
+    because each post id reaches the table once.
+    """
+    both = updates if current is None else current.select(*updates.columns).unionByName(updates)
+    return both.groupBy("user_id").agg(F.max("latest").alias("latest"), F.sum("posts").alias("posts"),
+                                       F.min("first_seen").alias("first_seen"),
+                                       F.max("last_seen").alias("last_seen"))
+
+
+def profile_columns(table: DataFrame) -> DataFrame:
+    """The account table as published: state fields, tier, posts, first and last seen."""
+    return table.select("user_id", F.col("latest.screen_name").alias("screen_name"),
+                        F.col("latest.image_url").alias("image_url"), F.col("latest.followers").alias("followers"),
+                        follower_tier(F.col("latest.followers")).alias("tier"), F.col("posts").cast("long"),
+                        "first_seen", "last_seen")
+
+
 def top_posters(posts: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` accounts with the most distinct posts, rank 1..k (ties by user_id)."""
     counts = (posts.filter(F.col("user_id").isNotNull()).groupBy("user_id")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moodstream.operators import profiles
 from moodstream.plans import reviews, sentiment
 from moodstream.session import work_path
 from moodstream.sources.tables import read_word_vectors
@@ -56,6 +57,13 @@ def ingest_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.read_rows(spark, f"{settings.output}/store").select("line_id", "received_at", "topic", "value")
 
 
+def account_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The account table upserted from the replayed raw stream."""
+    settings = replay_settings(spark, "account-profiles")
+    jobs.run(jobs.account_profiles(jobs.raw_lines_stream(spark, folder), settings), settings)
+    return profiles.profile_columns(jobs.read_latest_version(spark, f"{settings.output}/accounts"))
+
+
 def dedupe_posts(spark: SparkSession, folder: str) -> DataFrame:
     """One row per post id with its first arrival and copy count, kept on the replayed raw stream."""
     settings = replay_settings(spark, "dedupe-posts")

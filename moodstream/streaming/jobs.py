@@ -438,6 +438,49 @@ def dedupe_posts(lines: DataFrame, settings: StreamSettings) -> StreamingQuery:
             .start())
 
 
+def _table_version(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+    """The table version written by the latest batch before ``batch_id`` (None before the first)."""
+    try:
+        return spark.read.parquet(f"{root}/version={batch_id - 1}")
+    except AnalysisException:
+        pass
+    try:
+        saved = spark.read.parquet(root)
+    except AnalysisException:
+        return None
+    last = saved.filter(F.col("version") < batch_id).agg(F.max("version")).first()[0]
+    return None if last is None else saved.filter(F.col("version") == last).drop("version")
+
+
+def account_profiles(lines: DataFrame, settings: StreamSettings) -> StreamingQuery:
+    """Upsert one profile per account from the raw stream into a versioned account table.
+
+    Posts are de-duplicated by id as streaming state, so each post reaches
+    the table once. Each micro-batch merges its accounts into the previous
+    version and writes version ``batch_id``; a retried batch rebuilds the same
+    version from the same predecessor, and a rerun with no new input writes
+    nothing.
+    """
+    spark = lines.sparkSession
+    unique = parse_posts(lines, keep=["received_at"]).dropDuplicates(["id"])
+    root = f"{settings.output}/accounts"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if not _non_empty(batch):
+            return
+        merged = profiles.merge_profiles(_table_version(spark, root, batch_id), profiles.profile_updates(batch))
+        merged.write.mode("overwrite").parquet(f"{root}/version={batch_id}")
+
+    return _start(unique, settings, handle, "account_profiles")
+
+
+def read_latest_version(spark: SparkSession, root: str) -> DataFrame:
+    """The newest version of a versioned table."""
+    saved = spark.read.parquet(root)
+    last = saved.agg(F.max("version")).first()[0]
+    return saved.filter(F.col("version") == last).drop("version")
+
+
 def read_latest_changes(spark: SparkSession, path: str, key: str) -> DataFrame:
     """The current table from an update-mode change log: the latest written row of each key."""
     changes = spark.read.parquet(path)

@@ -99,3 +99,37 @@ def test_dedupe_on_the_stream_updates_rather_than_adds(spark, sf0001):
     batch = posts.dedupe_posts(spark, sf0001)
     assert rows(streamed) == rows(batch)
     assert batch.filter(F.col("copies") > 1).count() > 0
+
+
+def test_account_table_upserts_across_batches_and_reruns(spark, sf0001):
+    from moodstream.operators import profiles
+    folder = tempfile.mkdtemp(prefix="moodstream-split-")
+    table = os.path.join(folder, "post_lines.parquet")
+    parts = _arrival_parts(spark, sf0001, 3)
+    root = tempfile.mkdtemp(prefix="moodstream-accounts-")
+    settings = jobs.StreamSettings(checkpoint=f"{root}/checkpoint", output=f"{root}/output", available_now=True)
+    # the third run has no new input and must change nothing
+    for first, last in [(0, 2), (2, 3), (3, 3)]:
+        for part in parts[first:last]:
+            part.coalesce(1).write.mode("append").parquet(table)
+        stream = jobs.raw_lines_stream(spark, folder, max_files_per_trigger=1)
+        jobs.run(jobs.account_profiles(stream, settings), settings)
+    accounts = profiles.profile_columns(jobs.read_latest_version(spark, f"{settings.output}/accounts"))
+    assert rows(accounts) == rows(posts.account_profiles(spark, sf0001))
+    assert spark.read.parquet(f"{settings.output}/accounts").select("version").distinct().count() == 3
+
+
+def test_older_post_never_overwrites_newer_state(spark):
+    import datetime as dt
+    from moodstream.operators import profiles
+    schema = ("id long, user_id long, created_at timestamp, received_at timestamp, line_id long, "
+              "screen_name string, image_url string, followers int")
+    t = dt.datetime(2026, 3, 5)
+    newer = spark.createDataFrame([(1, 7, t, t, 1, "new_name", "img", 900)], schema)
+    older = spark.createDataFrame([(2, 7, t - dt.timedelta(days=2), t + dt.timedelta(hours=1), 2, "old_name",
+                                    "img", 10)], schema)
+    table = profiles.merge_profiles(profiles.merge_profiles(None, profiles.profile_updates(newer)),
+                                    profiles.profile_updates(older))
+    row = profiles.profile_columns(table).first()
+    assert (row.screen_name, row.followers, row.tier, row.posts) == ("new_name", 900, "2k", 2)
+    assert row.first_seen == t - dt.timedelta(days=2) and row.last_seen == t
