@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from moodstream.functions.text import replace_escaped_breaks as _replace_escaped_breaks
 from moodstream.operators import parsing, profiles
+from moodstream.session import work_path
 from moodstream.sources.tables import read_post_lines, read_track_terms
 
 ARRIVAL = ["received_at"]
@@ -26,8 +27,14 @@ def parse_posts(spark: SparkSession, folder: str) -> DataFrame:
     return parsing.parse_posts(read_post_lines(spark, folder))
 
 
-def reject_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return parsing.reject_lines(read_post_lines(spark, folder))
+def reject_lines(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Write the lines that are not valid posts, each with its reason, to a quarantine table and read it back.
+
+    ``quarantine`` defaults to a fresh folder under the shared work folder.
+    """
+    path = quarantine or work_path(spark, "quarantine")
+    parsing.reject_lines(read_post_lines(spark, folder)).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
 
 
 def dedupe_posts(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from moodstream.operators.parsing import first_arrivals
 from moodstream.operators.profiles import dense_tier_counts, with_bucket, with_tier
 from moodstream.plans.posts import parse_posts, posts
 from moodstream.session import work_path
-from moodstream.sources.files import collect_word_list
+from moodstream.sources.files import collect_word_list, write_accuracy, write_predictions
 from moodstream.sources.tables import read_labeled_posts, read_stop_words
 
 
@@ -70,22 +70,36 @@ def predictions(spark: SparkSession, folder: str, model: nb.NaiveBayesModel, sto
                          strip_newlines(F.col("status")).alias("text"))
 
 
-def validate_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
+def heldout_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out (actual, predicted, text) rows of the trained model, without writing them."""
     stops = stop_words(spark, folder)
     return predictions(spark, folder, fit_naive_bayes(spark, folder, stops), stops)
 
 
-def naive_bayes_accuracy(spark: SparkSession, folder: str) -> DataFrame:
-    return nb.accuracy(validate_naive_bayes(spark, folder))
+def validate_naive_bayes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Predict the held-out rows and append them as gzip tab-separated text under ``output``.
+
+    ``output`` defaults to a fresh folder under the shared work folder.
+    """
+    rows = heldout_predictions(spark, folder)
+    write_predictions(rows, output or work_path(spark, "naive-bayes-predictions"))
+    return rows
+
+
+def naive_bayes_accuracy(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Held-out accuracy, written over the one stored figure (stamped with the run time) and read back."""
+    path = output or work_path(spark, "naive-bayes-accuracy")
+    write_accuracy(nb.accuracy(heldout_predictions(spark, folder)), path)
+    return spark.read.parquet(path).select("rows", "correct", "accuracy")
 
 
 def nb_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    return nb.confusion(validate_naive_bayes(spark, folder))
+    return nb.confusion(heldout_predictions(spark, folder))
 
 
 def nb_classification_report(spark: SparkSession, folder: str) -> DataFrame:
     """Precision, recall and F1 per label of the held-out predictions, and the accuracy."""
-    return nb.classification_report(validate_naive_bayes(spark, folder))
+    return nb.classification_report(heldout_predictions(spark, folder))
 
 
 def naive_bayes_roundtrip(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:

@@ -110,3 +110,18 @@ def test_classification_report_equals_a_python_count(spark, sf0001):
         assert abs(got.accuracy - correct / len(rows)) < 1e-12
         if got.precision and got.recall:
             assert abs(got.f1 - 2 * got.precision * got.recall / (got.precision + got.recall)) < 1e-12
+
+
+def test_heldout_outputs_are_written(spark, sf0001, tmp_dir):
+    from collections import Counter
+
+    from moodstream.plans import sentiment
+    from moodstream.sources.files import read_predictions
+    rows = sentiment.validate_naive_bayes(spark, sf0001, output=f"{tmp_dir}/predictions")
+    stored = read_predictions(spark, f"{tmp_dir}/predictions")
+    assert Counter(map(tuple, stored.collect())) == Counter(map(tuple, rows.collect()))
+    for _ in range(2):  # the figure is overwritten, not appended
+        figure = sentiment.naive_bayes_accuracy(spark, sf0001, output=f"{tmp_dir}/accuracy")
+    saved = spark.read.parquet(f"{tmp_dir}/accuracy").collect()
+    assert len(saved) == 1 and saved[0].run_at is not None
+    assert tuple(figure.first()) == (saved[0].rows, saved[0].correct, saved[0].accuracy)

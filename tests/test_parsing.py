@@ -72,3 +72,13 @@ def test_variant_shape_becomes_a_struct_type(spark):
     row = spark.createDataFrame([('{"a b": "v", "geo": {"coordinates": [1.5, 2.25]}, "id": 7}',)], "value string") \
         .select(F.from_json("value", ddl).alias("j")).first()["j"]
     assert row["a b"] == "v" and row["geo"]["coordinates"] == [1.5, 2.25] and row["id"] == 7
+
+
+def test_rejects_land_in_the_quarantine_table(spark, sf0001, tmp_dir):
+    from moodstream.operators import parsing
+    from moodstream.plans import posts
+    from moodstream.sources.tables import read_post_lines
+    got = posts.reject_lines(spark, sf0001, quarantine=f"{tmp_dir}/quarantine")
+    expected = parsing.reject_lines(read_post_lines(spark, sf0001))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+    assert got.count() > 0 and got.columns == ["line_id", "reason", "value"]
