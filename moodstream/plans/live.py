@@ -9,6 +9,7 @@ checkpoint root, so the same call can be repeated safely.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodstream.operators import profiles
 from moodstream.plans import reviews, sentiment
@@ -107,6 +108,24 @@ def stream_trend(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.read_rows(spark, f"{settings.output}/trend").select("method", "tick", "positive", "negative")
 
 
+# Largest difference allowed between the sequence model's probabilities before and after a reload.
+ROUNDTRIP_TOLERANCE = 1e-6
+
+
 def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    """Held-out Naive Bayes predictions from the saved and reloaded model."""
+    """Save and reload both models; return held-out Naive Bayes predictions of the reloaded model.
+
+    The sequence model is saved with its optimiser state and reloaded; its
+    test-review probabilities before and after are compared with one join
+    and aggregate, and a difference above ``ROUNDTRIP_TOLERANCE`` (or a
+    review scored on one side only) fails the job.
+    """
+    before, after = reviews.sequence_model_roundtrip(spark, folder)
+    b, a = F.col("before"), F.col("after")
+    paired = before.select("path", F.col("p_positive").alias("before")).join(
+        after.select("path", F.col("p_positive").alias("after")), "path", "full")
+    check = paired.agg(F.max(F.when(a == b, F.lit(0.0)).otherwise(F.abs(a - b))).alias("worst"),
+                       F.count_if(a.isNull() | b.isNull()).alias("unpaired")).first()
+    if check["unpaired"] or (check["worst"] is not None and not check["worst"] <= ROUNDTRIP_TOLERANCE):
+        raise ValueError(f"reloaded sequence model differs: {check.asDict()}")
     return sentiment.naive_bayes_roundtrip(spark, folder)
