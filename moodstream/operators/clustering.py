@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,15 @@ MAX_ITERATIONS = 100
 TOLERANCE = 1e-12
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """Checkpoint (lineage cut to the shared folder) and cache for the iterations that re-read it.
+
+    The cache spills to disk when memory is short; a lost cached block is
+    re-read from the checkpoint, not recomputed.
+    """
+    return df.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _nearest(x: Column, y: Column, centroids: list[tuple[float, float]]) -> Column:
     """Index of the nearest centroid (the first on ties)."""
     dists = [(x - F.lit(cx)) ** 2 + (y - F.lit(cy)) ** 2 for cx, cy in centroids]
@@ -92,7 +102,7 @@ def kmeans(points: DataFrame, k: int, id_col: str = "point_id", seed: int = 1,
            names: tuple[str, str, str] = ("cluster", "cx", "cy")) -> DataFrame:
     """Cluster (id, x, y) points into min(k, distinct points) non-empty clusters."""
     ensure_checkpoint_dir(points.sparkSession)
-    pts = points.select(id_col, F.col("x").cast("double"), F.col("y").cast("double")).checkpoint(eager=True)
+    pts = _materialized(points.select(id_col, F.col("x").cast("double"), F.col("y").cast("double")))
     distinct = pts.select("x", "y").distinct().limit(k + 1).collect()
     if len(distinct) <= k:
         centroids = [(float(r[0]), float(r[1])) for r in sorted(distinct, key=lambda r: (r[0], r[1]))]
@@ -114,8 +124,8 @@ def bisecting_kmeans(points: DataFrame, k: int, id_col: str = "point_id", seed:
     Each cluster's best split is computed once and reused in later steps.
     """
     ensure_checkpoint_dir(points.sparkSession)
-    pts = points.select(id_col, F.col("x").cast("double"), F.col("y").cast("double")) \
-        .withColumn("cluster", F.lit(0)).checkpoint(eager=True)
+    pts = _materialized(points.select(id_col, F.col("x").cast("double"), F.col("y").cast("double"))
+                        .withColumn("cluster", F.lit(0)))
     mean = pts.agg(F.avg("x"), F.avg("y")).first()
     if mean[0] is None:
         return pts.withColumn("cx", F.lit(None).cast("double")).withColumn("cy", F.lit(None).cast("double"))
@@ -139,8 +149,11 @@ def bisecting_kmeans(points: DataFrame, k: int, id_col: str = "point_id", seed:
         _, pair = candidates.pop(best)
         new_id = max(centers) + 1
         side = _nearest(F.col("x"), F.col("y"), pair)
-        pts = pts.withColumn("cluster", F.when((F.col("cluster") == best) & (side == 1), F.lit(new_id))
-                             .otherwise(F.col("cluster"))).checkpoint(eager=True)
+        previous = pts
+        pts = _materialized(pts.withColumn("cluster", F.when((F.col("cluster") == best) & (side == 1),
+                                                             F.lit(new_id)).otherwise(F.col("cluster"))))
+        if not step_by_step:
+            previous.unpersist()
         centers[best], centers[new_id] = pair[0], pair[1]
         del splits[best]
         if step_by_step:
