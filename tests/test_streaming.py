@@ -133,3 +133,12 @@ def test_older_post_never_overwrites_newer_state(spark):
     row = profiles.profile_columns(table).first()
     assert (row.screen_name, row.followers, row.tier, row.posts) == ("new_name", 900, "2k", 2)
     assert row.first_seen == t - dt.timedelta(days=2) and row.last_seen == t
+
+
+def test_last_trend_tick_equals_the_totals(spark, sf0001):
+    trend = live.stream_trend(spark, sf0001).collect()
+    last = {}
+    for r in sorted(trend, key=lambda r: r.tick):
+        last[r.method] = (r.positive, r.negative)
+    totals = {r.method: (r.positive, r.negative) for r in dashboard.sentiment_totals(spark, sf0001).collect()}
+    assert last and all(last[m] == totals[m] for m in last)
