@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodstream.llm.byte_bpe import encode_texts
+from moodstream.llm.contamination import find_contained
 from moodstream.llm.html_text import extract_main_text
 from moodstream.llm.language_id import fit_dictionaries, identify_language
 from moodstream.llm.nearest import top_inner_products
+from moodstream.llm.secrets import find_secrets, spans_text
 from moodstream.llm.url_rules import SiteRule, judge_urls
 
 #: Which sites the crawl keeps; the longest rule that fits decides.
@@ -52,3 +54,18 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best partners by inner product of every fiftieth vector."""
     return top_inner_products(read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    return find_contained(docs, read(spark, folder, "benchmark"), ["doc_id"])
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and positions of the secrets in every document."""
+    docs = find_secrets(read(spark, folder, "documents").select("doc_id", "text"))
+    base = F.filter("secrets", lambda s: s["kind"] < 3)
+    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
+              for k, name in enumerate(("assign", "access", "hex"))]
+    return docs.select("doc_id", *counts, F.sha2(spans_text(base), 256).alias("base_sha256"), spans_text(F.col("secrets")).alias("spans"))
