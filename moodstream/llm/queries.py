@@ -10,6 +10,7 @@ from moodstream.llm.contamination import find_contained
 from moodstream.llm.html_text import extract_main_text
 from moodstream.llm.language_id import fit_dictionaries, identify_language
 from moodstream.llm.nearest import top_inner_products
+from moodstream.llm.quality import fit_quality, score_quality
 from moodstream.llm.secrets import find_secrets, spans_text
 from moodstream.llm.url_rules import SiteRule, judge_urls
 
@@ -69,3 +70,10 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
               for k, name in enumerate(("assign", "access", "hex"))]
     return docs.select("doc_id", *counts, F.sha2(spans_text(base), 256).alias("base_sha256"), spans_text(F.col("secrets")).alias("spans"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Probabilities that each document is junk or toxic, and whether it is accepted."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    model = fit_quality(docs, read(spark, folder, "labels"))
+    return score_quality(docs, model).select("doc_id", "quality_scores.*")
