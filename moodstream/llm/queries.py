@@ -12,6 +12,7 @@ from moodstream.llm.language_id import fit_dictionaries, identify_language
 from moodstream.llm.nearest import top_inner_products
 from moodstream.llm.quality import fit_quality, score_quality
 from moodstream.llm.secrets import find_secrets, spans_text
+from moodstream.llm.shingle_join import near_duplicates
 from moodstream.llm.url_rules import SiteRule, judge_urls
 
 #: Which sites the crawl keeps; the longest rule that fits decides.
@@ -77,3 +78,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents").select("doc_id", "text")
     model = fit_quality(docs, read(spark, folder, "labels"))
     return score_quality(docs, model).select("doc_id", "quality_scores.*")
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The smallest id of the documents that near-copies connect, for every document."""
+    found = near_duplicates(read(spark, folder, "documents").select("doc_id", "text"))
+    least = found.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("least"))
+    return (found.join(least, "group", "left")
+            .select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id")))
