@@ -68,8 +68,9 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and positions of the secrets in every document."""
     docs = find_secrets(read(spark, folder, "documents").select("doc_id", "text"))
     base = F.filter("secrets", lambda s: s["kind"] < 3)
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-              for k, name in enumerate(("assign", "access", "hex"))]
+    kinds = F.transform("secrets", lambda s: s["kind"])
+    others = [F.size(F.array_remove(kinds, k)) for k in range(3)]
+    counts = [(F.size("secrets") - n).cast("long").alias(f"n_{name}") for n, name in zip(others, ("assign", "access", "hex"), strict=True)]
     return docs.select("doc_id", *counts, F.sha2(spans_text(base), 256).alias("base_sha256"), spans_text(F.col("secrets")).alias("spans"))
 
 
