@@ -11,6 +11,7 @@ from moodstream.llm.html_text import extract_main_text
 from moodstream.llm.language_id import fit_dictionaries, identify_language
 from moodstream.llm.nearest import top_inner_products
 from moodstream.llm.quality import fit_quality, score_quality
+from moodstream.llm.repeated_passages import remove_repeated
 from moodstream.llm.secrets import find_secrets, spans_text
 from moodstream.llm.shingle_join import near_duplicates
 from moodstream.llm.url_rules import SiteRule, judge_urls
@@ -24,6 +25,12 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages of 400 bytes or more that repeat anywhere."""
+    found = remove_repeated(read(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learned from two thirds of the labelled ones; the rest is held out."""
     docs = read(spark, folder, "documents").select("doc_id", "text", "lang")
