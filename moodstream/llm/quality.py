@@ -30,8 +30,7 @@ STEP = 0.5
 INSULTS = ("arschloch clown connard cretino disgusting dumbass dummkopf estúpido garbage idiot idiota idioten imbécile loser "
            "moron pathetic pendejo scum stupid trash worthless").split()
 #: Labellers of each fault: the statistic that they read, the value up to which they vote "no", and that from which "yes".
-# A word list knows only some insults, so finding none is no vote.
-LABELLERS = {"junk": (("capitals", 0.25, 0.5), ("symbols", 0.08, 0.15), ("repeated", 0.1, 0.4)), "toxic": (("insults", -1, 1),)}
+LABELLERS = {"junk": (("capitals", 0.25, 0.5), ("symbols", 0.08, 0.15), ("repeated", 0.1, 0.4)), "toxic": (("insults", 0, 1),)}
 STATISTICS = ("capitals", "symbols", "repeated", "insults")
 BINS = 8
 YES, NO = 1, 0
@@ -92,9 +91,9 @@ def features(data: np.ndarray, starts: np.ndarray, statistics: np.ndarray) -> li
 def estimate_accuracy(votes: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np.ndarray:
     """Posterior probability of "yes" for each vote pattern (rows of 1, 0 or -1 for abstaining), by EM.
 
-    Each labeller has its own rates of being right about either answer: one that finds a single kind of junk misses
-    most of it, but is rarely wrong when it says "yes". The first column holds the reviewers' votes. The rates start that way, which settles which answer is which.
-    Pseudo-counts keep them away from 0 and 1. A pattern without votes gets the prior.
+    Each labeller has its own rates of being right about either answer: a word list misses many insults, but is rarely
+    wrong when it says "yes". The first column holds the reviewers' votes. Their rates are given and stay as they are: a
+    few labellers alone don't settle who is right. Pseudo-counts keep the other rates away from 0 and 1.
     """
     prior = 0.1
     right = np.tile([0.95, 0.5], (votes.shape[1], 1))
@@ -108,7 +107,7 @@ def estimate_accuracy(votes: np.ndarray, counts: np.ndarray, rounds: int = 200)
             no = no + np.select([v == NO, v == YES], [np.log(right[k, NO]), np.log(1 - right[k, NO])], 0.0)
         before, posterior = posterior, 1 / (1 + np.exp(np.clip(no - yes, -500, 500)))
         prior = ((posterior * counts).sum() + 1) / (counts.sum() + 10)
-        for k in range(votes.shape[1]):
+        for k in range(1, votes.shape[1]):
             for answer, weight in ((YES, posterior), (NO, 1 - posterior)):
                 voted = (counts * weight)[votes[:, k] >= 0].sum()
                 agreed = (counts * weight)[votes[:, k] == answer].sum()
