@@ -215,13 +215,14 @@ def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     texts = docs.select(F.col(text).cast("string").alias("text")).where("text is not null")
     known = stored(with_entries(texts).select("n_shingles", "entry", F.xxhash64("text").alias("h")).where("entry is not null").distinct(), "entries")
     roots = link_entries(texts, known)
-    rows = with_entries(docs.drop("n_shingles", "entry", "group"), text)
-    return (rows.join(roots, "entry", "left").withColumn("group", F.coalesce("root", "entry")).drop("entry", "root"))
+    packed = docs.select(F.struct(*docs.drop("n_shingles", "group").columns).alias("_row"), F.col(text).alias("text"))
+    rows = with_entries(packed).join(roots, "entry", "left")
+    return rows.select("_row.*", "n_shingles", F.coalesce("root", "entry").alias("group"))
 
 
 def keep_one_each(docs: DataFrame, order: list[str], text: str = "text") -> DataFrame:
     """One document of each group, the first by the given columns; documents without words all stay."""
-    grouped = near_duplicates(docs, text)
-    nth = F.row_number().over(Window.partitionBy("group").orderBy(*order, F.xxhash64(text)))
+    grouped = near_duplicates(docs.select(F.struct(*docs.columns).alias("_row"), F.col(text).alias("text")))
+    nth = F.row_number().over(Window.partitionBy("group").orderBy(*[F.col(f"_row.{c}") for c in order], F.xxhash64("text")))
     kept = grouped.where("group is not null").withColumn("_nth", nth).where("_nth = 1").drop("_nth")
-    return kept.unionByName(grouped.where("group is null")).select(docs.columns)
+    return kept.unionByName(grouped.where("group is null")).select("_row.*")
