@@ -27,6 +27,7 @@ NGRAM = 5
 #: Standard deviations by which a feature's count must exceed chance.
 TELLING = 4.0
 STEP = 0.5
+BLOCK_ROWS = 256
 INSULTS = ("arschloch clown connard cretino disgusting dumbass dummkopf estúpido garbage idiot idiota idioten imbécile loser "
            "moron pathetic pendejo scum stupid trash worthless").split()
 #: Labellers of each fault: the statistic that they read, the value up to which they vote "no", and that from which "yes".
@@ -126,13 +127,17 @@ def train_scorer(rows: list[np.ndarray], targets: np.ndarray, rounds: int = 200,
     weights, offset = np.zeros(BUCKETS + 3 * BINS), -3.0
     if not rows:
         return weights, -10.0
-    numbers, lengths = np.concatenate(rows), np.array([len(r) for r in rows])
-    owners = np.repeat(np.arange(len(rows)), lengths)
     share = targets.mean()
-    expected = np.bincount(numbers, minlength=len(weights)) * share
-    surplus = np.bincount(numbers, targets[owners], len(weights)) - expected
-    telling = surplus > TELLING * np.sqrt(expected * (1 - share) + 1)
-    owners, numbers = owners[telling[numbers]], numbers[telling[numbers]]
+    totals, faulty = np.zeros(len(weights)), np.zeros(len(weights))
+    for at in range(0, len(rows), BLOCK_ROWS):  # all features of the sample at once would take many times its memory
+        block = rows[at:at + BLOCK_ROWS]
+        numbers = np.concatenate(block)
+        totals += np.bincount(numbers, minlength=len(weights))
+        faulty += np.bincount(numbers, np.repeat(targets[at:at + BLOCK_ROWS], [len(r) for r in block]), len(weights))
+    expected = totals * share
+    telling = faulty - expected > TELLING * np.sqrt(expected * (1 - share) + 1)
+    kept = [r[telling[r]] for r in rows]
+    numbers, owners = np.concatenate(kept), np.repeat(np.arange(len(rows)), [len(r) for r in kept])
     squares, offset_squares = np.full(len(weights), 1e-8), 1e-8
     for _ in range(rounds):
         score = np.bincount(owners, weights[numbers], len(rows)) + offset
