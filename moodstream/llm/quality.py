@@ -7,10 +7,14 @@ maximisation over the vote patterns of all documents estimates how accurate each
 labeller is (Dawid and Skene, 1979). The resulting posterior labels train a
 logistic scorer over hashed byte n-grams, which then judges every document by its
 text alone, whether or not a labeller had an opinion.
+
+The scorer sees passages of a fixed size, which overlap by half and cover the whole
+text. A document is as bad as its worst passage, so that its length alone says nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,12 +26,17 @@ from moodstream.llm.text_hashing import LOWER, SHINGLE_FACTORS, SHINGLE_WORDS, m
 
 #: Documents whose features the scorer is trained on, at most about this many.
 SAMPLE_DOCUMENTS = 5_000
+#: Bytes of text in that sample, at most about this many; only documents of over 4,000 bytes on average reach it.
+SAMPLE_BYTES = 20_000_000
+PASSAGE = 512
+BLOCK_BYTES = 1 << 20
 BUCKETS = 1 << 18
 NGRAM = 5
 #: Standard deviations by which a feature's count must exceed chance.
 TELLING = 4.0
 STEP = 0.5
-BLOCK_ROWS = 256
+#: Times that the scorer is trained, each time on the passages that the one before it found worst.
+CHOICES = 3
 INSULTS = ("arschloch clown connard cretino disgusting dumbass dummkopf estúpido garbage idiot idiota idioten imbécile loser "
            "moron pathetic pendejo scum stupid trash worthless").split()
 #: Labellers of each fault: the statistic that they read, the value up to which they vote "no", and that from which "yes".
@@ -36,6 +45,9 @@ STATISTICS = ("capitals", "symbols", "repeated", "insults")
 BINS = 8
 YES, NO = 1, 0
 
+#: Features of some passages: the number of the first, the count of features of each, and the feature numbers.
+Block = tuple[int, np.ndarray, np.ndarray]
+
 _UPPER, _LETTER, _SYMBOL = (np.zeros(256, np.int64) for _ in range(3))
 _UPPER[65:91] = _LETTER[65:91] = _LETTER[97:123] = 1
 _SYMBOL[[c for c in range(33, 127) if not chr(c).isalnum() and chr(c) not in ".,'"]] = 1
@@ -66,27 +78,55 @@ def describe(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
         rolled += words[k:k + len(rolled)] * factor
     hits = np.concatenate([[0], np.cumsum(np.isin(words, INSULT_HASHES))])
     out[:, 3] = np.diff(hits[begin])
-    for row, (a, b) in enumerate(zip(begin[:-1].tolist(), begin[1:].tolist(), strict=True)):
-        n = b - a - SHINGLE_WORDS + 1
-        if n > 0:
-            same = np.count_nonzero(words[a + 1:b] == words[a:b - 1]) / (b - a)
-            out[row, 2] = max(1 - len(np.unique(rolled[a:a + n])) / n, same)
+    count = np.diff(begin)
+    owners = np.repeat(np.arange(len(count)), count)
+    same = np.bincount(owners[1:][(words[1:] == words[:-1]) & (owners[1:] == owners[:-1])], minlength=len(count))
+    whole = owners[:len(rolled)] == owners[SHINGLE_WORDS - 1:]  # not across two rows
+    keys = np.sort((owners[:len(rolled)][whole].astype(np.uint64) << np.uint64(40)) | (mix(rolled[whole]) >> np.uint64(24)))
+    distinct = np.bincount((keys[np.diff(keys, prepend=~keys[:1]) != 0] >> np.uint64(40)).astype(np.int64), minlength=len(count))
+    shingles = count - SHINGLE_WORDS + 1
+    out[:, 2] = np.where(shingles > 0, np.maximum(1 - distinct / np.maximum(shingles, 1), same / np.maximum(count, 1)), 0)
     return out
 
 
-def features(data: np.ndarray, starts: np.ndarray, statistics: np.ndarray) -> list[np.ndarray]:
-    """The distinct feature numbers of each row: hashed n-grams of lower-cased bytes, and binned statistics."""
+def passages(data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """All passages of some rows, in blocks: their bytes, the start of each in them plus the end, and the row of each.
+
+    The last passage ends with the text, so only texts shorter than a passage give a short one; empty rows give none.
+    """
+    length = np.diff(starts)
+    spare = np.maximum(length - PASSAGE, 0)
+    number = np.where(length > 0, -(-spare // (PASSAGE // 2)) + 1, 0)
+    owners = np.repeat(np.arange(len(length)), number)
+    nth = np.arange(len(owners)) - np.repeat(np.cumsum(number) - number, number)
+    begin = starts[owners] + np.minimum(nth * (PASSAGE // 2), spare[owners])
+    end = np.minimum(begin + PASSAGE, starts[owners + 1])
+    for at in range(0, len(owners), BLOCK_BYTES // PASSAGE):
+        block = slice(at, at + BLOCK_BYTES // PASSAGE)
+        part = np.concatenate([data[a:b] for a, b in zip(begin[block].tolist(), end[block].tolist(), strict=True)])
+        yield part, np.concatenate([[0], np.cumsum(end[block] - begin[block])]), owners[block]
+
+
+def features(data: np.ndarray, starts: np.ndarray, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct feature numbers of all rows, one row after the other, and the row of each.
+
+    They are hashed n-grams of lower-cased bytes, and binned statistics; with `wanted`, only those for which it holds.
+    """
     part, inner = LOWER[data[starts[0]:starts[-1]]], starts - starts[0]
     value = np.zeros(max(len(part) - NGRAM + 1, 0), np.uint64)
     for k in range(NGRAM):
         value = (value << np.uint64(8)) | part[k:k + len(value)]
-    grams = (mix(value) & np.uint64(BUCKETS - 1)).astype(np.int32)
-    bins = np.minimum(statistics[:, :3] * BINS, BINS - 1).astype(np.int32)
-    bins += BUCKETS + BINS * np.arange(3, dtype=np.int32)
-    out = []
-    for row, (a, b) in enumerate(zip(inner[:-1].tolist(), inner[1:].tolist(), strict=True)):
-        out.append(np.concatenate([np.unique(grams[a:max(b - NGRAM + 1, a)]), bins[row]]))
-    return out
+    grams = (mix(value) & np.uint64(BUCKETS - 1)).astype(np.int64)
+    rows = np.arange(len(inner) - 1)
+    owners = np.repeat(rows, np.diff(inner))
+    kept = owners[:len(grams)] == owners[NGRAM - 1:]  # not across two rows
+    if wanted is not None:
+        kept &= wanted[grams]
+    bins = np.minimum(describe(data, starts)[:, :3] * BINS, BINS - 1).astype(np.int64) + BUCKETS + BINS * np.arange(3)
+    size = BUCKETS + 3 * BINS
+    keys = np.sort(np.concatenate([owners[:len(grams)][kept] * size + grams[kept], (rows[:, None] * size + bins).ravel()]))
+    keys = keys[np.diff(keys, prepend=-1) != 0]
+    return (keys % size).astype(np.int32), (keys // size).astype(np.int32)
 
 
 def estimate_accuracy(votes: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np.ndarray:
@@ -118,38 +158,80 @@ def estimate_accuracy(votes: np.ndarray, counts: np.ndarray, rounds: int = 200)
     return posterior
 
 
-def train_scorer(rows: list[np.ndarray], targets: np.ndarray, rounds: int = 200, penalty: float = 0.02) -> tuple[np.ndarray, float]:
-    """Weights and offset of a logistic scorer for soft targets, by full-batch AdaGrad.
+def train_weights(blocks: list[Block], targets: np.ndarray, used: np.ndarray, rounds: int = 200,
+                  penalty: float = 0.02) -> np.ndarray:
+    """Weights of a logistic scorer of the passages in use for soft targets, by full-batch AdaGrad.
 
-    Only features that are clearly more common in faulty documents get a weight, and no weight is negative: a fault
+    Only features that are clearly more common in faulty passages get a weight, and no weight is negative: a fault
     shows by what is there, and no amount of ordinary text around it makes up for it.
     """
-    weights, offset = np.zeros(BUCKETS + 3 * BINS), -3.0
-    if not rows:
-        return weights, -10.0
-    share = targets.mean()
+    weights, offset, n = np.zeros(BUCKETS + 3 * BINS), -3.0, np.count_nonzero(used)
+    share = targets[used].mean()
     totals, faulty = np.zeros(len(weights)), np.zeros(len(weights))
-    for at in range(0, len(rows), BLOCK_ROWS):  # all features of the sample at once would take many times its memory
-        block = rows[at:at + BLOCK_ROWS]
-        numbers = np.concatenate(block)
-        totals += np.bincount(numbers, minlength=len(weights))
-        faulty += np.bincount(numbers, np.repeat(targets[at:at + BLOCK_ROWS], [len(r) for r in block]), len(weights))
+    for first, counts, numbers in blocks:  # all features of the sample at once would take many times its memory
+        own = slice(first, first + len(counts))
+        totals += np.bincount(numbers, np.repeat(used[own], counts), len(weights))
+        faulty += np.bincount(numbers, np.repeat(used[own] * targets[own], counts), len(weights))
     expected = totals * share
     telling = faulty - expected > TELLING * np.sqrt(expected * (1 - share) + 1)
-    kept = [r[telling[r]] for r in rows]
-    numbers, owners = np.concatenate(kept), np.repeat(np.arange(len(rows)), [len(r) for r in kept])
+    numbers, owners = pick(blocks, telling, used)
     squares, offset_squares = np.full(len(weights), 1e-8), 1e-8
     for _ in range(rounds):
-        score = np.bincount(owners, weights[numbers], len(rows)) + offset
-        error = 1 / (1 + np.exp(-np.clip(score, -50, 50))) - targets
-        slope = (np.bincount(numbers, error[owners], len(weights)) + penalty * weights) / len(rows)
+        score = np.bincount(owners, weights[numbers], len(used)) + offset
+        error = np.where(used, 1 / (1 + np.exp(-np.clip(score, -50, 50))) - targets, 0)
+        slope = (np.bincount(numbers, error[owners], len(weights)) + penalty * weights) / n
         squares += slope**2
         weights = np.maximum(weights - STEP * slope / np.sqrt(squares), 0)
-        offset_squares += error.mean()**2
-        offset -= STEP * error.mean() / np.sqrt(offset_squares)
-    # Documents with many faulty words leave little weight for each, so the cut is set anew: where the fewest
+        offset_squares += (error.sum() / n)**2
+        offset -= STEP * error.sum() / n / np.sqrt(offset_squares)
+    return weights
+
+
+def pick(blocks: list[Block], telling: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The telling features of the passages in use, and the passage of each."""
+    found = []
+    for first, counts, numbers in blocks:
+        owners = np.repeat(np.arange(first, first + len(counts)), counts)
+        kept = telling[numbers] & used[owners]
+        found.append((numbers[kept], owners[kept]))
+    return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+
+
+def sample_features(texts: pa.Array) -> tuple[list[Block], np.ndarray]:
+    """Features of all passages of some texts, in blocks, and the text of each passage.
+
+    A block has the number of its first passage, the count of features of each passage, and the features.
+    """
+    data, starts = utf8(texts)
+    blocks, owners, first = [], [np.zeros(0, np.int64)], 0
+    for part, inner, rows in passages(data, starts):
+        numbers, row = features(part, inner)
+        blocks.append((first, np.bincount(row, minlength=len(rows)), numbers))
+        owners.append(rows)
+        first += len(rows)
+    return blocks, np.concatenate(owners)
+
+
+def train_scorer(blocks: list[Block], owners: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weights and offset of the scorer, from the features and the text of each passage and a soft target for each text.
+
+    A faulty text has a faulty passage, but nobody says which. At first all its passages count as faulty, then only the
+    one that the scorer finds worst, and the others are left out (Andrews et al., 2003).
+    """
+    if not blocks:
+        return np.zeros(BUCKETS + 3 * BINS), -10.0
+    everything = used = np.ones(len(owners), bool)
+    for _ in range(CHOICES):
+        weights = train_weights(blocks, targets[owners], used)
+        numbers, passage = pick(blocks, weights > 0, everything)
+        score = np.bincount(passage, weights[numbers], len(owners))
+        order = np.lexsort((score, owners))
+        worst = order[np.append(np.diff(owners[order]) > 0, True)]
+        used = targets[owners] < 0.5
+        used[worst] = True
+    # Passages with many faulty words leave little weight for each, so the cut is set anew: where the fewest
     # documents of the sample fall on the wrong side, and there in the middle of the gap.
-    score = np.bincount(owners, weights[numbers], len(rows))
+    score, targets = score[worst], targets[owners[worst]]
     order = np.argsort(score)
     levels, last = np.unique(score[order], return_index=True)
     levels, last = np.append(levels, levels[-1] + 1), np.append(last, len(order))  # or nothing is faulty
@@ -185,7 +267,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text
     """
     reviews = labels.groupBy(F.col(doc_id).alias("_id")).agg(F.min("quality").alias("_quality"), F.max("toxic").alias("_toxic"))
     reviewed = {"junk": 1 - F.col("_quality"), "toxic": F.col("_toxic")}
-    rows = docs.select(F.col(doc_id).alias("_id"), F.xxhash64(text).alias("_h"), _statistics(F.col(text)).alias("_s"))
+    rows = docs.select(F.col(doc_id).alias("_id"), F.xxhash64(text).alias("_h"), _statistics(F.col(text)).alias("_s"),
+                       F.coalesce(F.octet_length(F.col(text).cast("string")), F.lit(0)).alias("_bytes"))
 
     def vote(name: str, low: float, high: float) -> Column:
         value = F.get("_s", F.lit(STATISTICS.index(name)))
@@ -193,8 +276,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text
 
     votes = {fault: F.array(F.coalesce(reviewed[fault].cast("int"), F.lit(-1)), *[vote(*x) for x in rules])
              for fault, rules in LABELLERS.items()}
-    voted = rows.join(reviews, "_id", "left").select("_id", "_h", *[v.alias(fault) for fault, v in votes.items()])
-    patterns = voted.groupBy(*LABELLERS).agg(F.count("*").alias("n"), F.countDistinct("_h").alias("texts")).collect()
+    voted = rows.join(reviews, "_id", "left").select("_h", "_bytes", *[v.alias(fault) for fault, v in votes.items()])
+    patterns = voted.groupBy(*LABELLERS).agg(F.count("*").alias("n"), F.countDistinct("_h").alias("texts"),
+                                              F.sum("_bytes").alias("bytes")).collect()
     if not patterns:
         return QualityModel({fault: (np.zeros(BUCKETS + 3 * BINS), -10.0) for fault in LABELLERS})
 
@@ -210,30 +294,26 @@ def fit_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text
     seen = sum(r["texts"] for r in patterns if r["junk"][0] >= 0 or r["toxic"][0] >= 0)
     only_seen = seen >= 100
     total = seen if only_seen else sum(r["texts"] for r in patterns)
-    share = int(1_000_000 * min(1.0, sample_documents / max(total, 1)))
+    size = sum(r["bytes"] for r in patterns if not only_seen or r["junk"][0] >= 0 or r["toxic"][0] >= 0)
+    share = int(1_000_000 * min(1.0, sample_documents / max(total, 1), SAMPLE_BYTES / max(size, 1)))
     chosen = docs.where(F.pmod(F.xxhash64(F.lit(7), text), F.lit(1_000_000)) < share)
     chosen = chosen.select(F.col(doc_id).alias("_id"), F.col(text).cast("string").alias("_text"), _statistics(F.col(text)).alias("_s"))
     chosen = chosen.join(reviews, "_id", "left")
     if only_seen:
         chosen = chosen.where("_quality is not null or _toxic is not null")
 
-    @F.arrow_udf("binary")
-    def numbers(texts: pa.Array) -> pa.Array:
-        data, starts = utf8(texts)
-        return pa.array([f.tobytes() for a, b in slices(starts)
-                         for f in features(data, starts[a:b + 1], describe(data, starts[a:b + 1]))], pa.binary())
-
-    sample = (chosen.select(numbers("_text").alias("f"), *[v.alias(fault) for fault, v in votes.items()])
-              .groupBy("f").agg(*[F.max(fault).alias(fault) for fault in LABELLERS]).orderBy(F.xxhash64("f")).collect())
-    inputs = [np.frombuffer(r["f"], np.int32) for r in sample]
-    return QualityModel({fault: train_scorer(inputs, np.array([posteriors[fault].get(tuple(r[fault]), 0.0) for r in sample]))
+    sample = (chosen.select("_text", *[v.alias(fault) for fault, v in votes.items()]).where("_text != ''")
+              .groupBy("_text").agg(*[F.max(fault).alias(fault) for fault in LABELLERS]).orderBy(F.xxhash64("_text"), "_text").collect())
+    blocks, owners = sample_features(pa.array([r["_text"] for r in sample], pa.large_string()))
+    return QualityModel({fault: train_scorer(blocks, owners, np.array([posteriors[fault].get(tuple(r[fault]), 0.0) for r in sample]))
                          for fault in LABELLERS})
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", into: str = "quality_scores") -> DataFrame:
     """Add a struct column `into` (junk, toxic: probabilities; accepted: both are below a half).
 
-    Every row is kept, and the same text always gets the same scores. Null and empty texts have no faults.
+    The scores are those of the text's worst passages. Every row is kept, and the same text always gets the same scores.
+    Null and empty texts have no faults.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -243,11 +323,12 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", into
         scores = np.zeros((len(texts), 2))
         weights = np.stack([shared.value.scorers[fault][0] for fault in ("junk", "toxic")], axis=1)
         offsets = np.array([shared.value.scorers[fault][1] for fault in ("junk", "toxic")])
-        for a, b in slices(starts):
-            part = starts[a:b + 1]
-            for row, own in enumerate(features(data, part, describe(data, part)), a):
-                if starts[row + 1] > starts[row]:
-                    scores[row] = 1 / (1 + np.exp(-np.clip(weights[own].sum(0) + offsets, -50, 50)))
+        telling = weights.any(axis=1)
+        for part, inner, owners in passages(data, starts):
+            numbers, passage = features(part, inner, telling)
+            for k in range(2):
+                score = np.bincount(passage, weights[numbers, k], len(owners)) + offsets[k]
+                np.maximum.at(scores[:, k], owners, 1 / (1 + np.exp(-np.clip(score, -50, 50))))
         return pa.StructArray.from_arrays([pa.array(scores[:, 0]), pa.array(scores[:, 1]), pa.array((scores < 0.5).all(1))],
                                           ["junk", "toxic", "accepted"])
 

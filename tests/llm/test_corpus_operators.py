@@ -208,6 +208,21 @@ def test_quality_of_held_out_documents(spark):
     assert right >= 285
 
 
+def test_a_long_clean_document_is_accepted(spark):
+    r = random.Random(6)
+    ordinary, rude = words(50, 400).split(), [w + "x" for w in words(51, 20).split()]
+
+    def text(n: int, share: float) -> str:
+        return " ".join(r.choice(rude if r.random() < share else ordinary) for _ in range(n))
+
+    rows = [(i, text(80, 0.15 if i % 4 == 0 else 0.004)) for i in range(800)]
+    labels = spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(800)], "doc_id long, quality int, toxic int")
+    model = fit_quality(spark.createDataFrame(rows, "doc_id long, text string"), labels)
+    long = [(1, text(40_000, 0.004)), (2, text(20_000, 0.004) + " " + text(80, 0.3) + " " + text(20_000, 0.004))]
+    found = score_quality(spark.createDataFrame(long, "doc_id long, text string"), model).collect()
+    assert {r["doc_id"]: r["quality_scores"]["accepted"] for r in found} == {1: True, 2: False}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
