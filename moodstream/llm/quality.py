@@ -263,7 +263,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text
     """Fit on documents and the reviewers' labels (doc_id, quality 0/1, toxic 0/1), which may be missing or null.
 
     All documents take part in estimating the labellers' accuracy; only counts of vote patterns reach the driver. The
-    scorer is trained on at most about `sample_documents` of them, chosen by a hash of the text.
+    scorer is trained on about `sample_documents` of them, chosen by a hash of the text: reviewed ones first, then others.
     """
     reviews = labels.groupBy(F.col(doc_id).alias("_id")).agg(F.min("quality").alias("_quality"), F.max("toxic").alias("_toxic"))
     reviewed = {"junk": 1 - F.col("_quality"), "toxic": F.col("_toxic")}
@@ -290,17 +290,19 @@ def fit_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text
         found = estimate_accuracy(np.array(list(counts)), np.array(list(counts.values()), float))
         posteriors[fault] = dict(zip(counts, found.tolist(), strict=True))
 
-    # Documents that reviewers have seen are worth most; the sample is taken from them where there are enough.
-    seen = sum(r["texts"] for r in patterns if r["junk"][0] >= 0 or r["toxic"][0] >= 0)
-    only_seen = seen >= 100
-    total = seen if only_seen else sum(r["texts"] for r in patterns)
-    size = sum(r["bytes"] for r in patterns if not only_seen or r["junk"][0] >= 0 or r["toxic"][0] >= 0)
-    share = int(1_000_000 * min(1.0, sample_documents / max(total, 1), SAMPLE_BYTES / max(size, 1)))
-    chosen = docs.where(F.pmod(F.xxhash64(F.lit(7), text), F.lit(1_000_000)) < share)
-    chosen = chosen.select(F.col(doc_id).alias("_id"), F.col(text).cast("string").alias("_text"), _statistics(F.col(text)).alias("_s"))
-    chosen = chosen.join(reviews, "_id", "left")
-    if only_seen:
-        chosen = chosen.where("_quality is not null or _toxic is not null")
+    # Documents that reviewers have seen are worth most; others fill the sample up, with the labellers' verdict.
+    shares, documents, size = [], sample_documents, SAMPLE_BYTES
+    for seen in (True, False):
+        own = [r for r in patterns if seen == (r["junk"][0] >= 0 or r["toxic"][0] >= 0)]
+        total, length = sum(r["texts"] for r in own), sum(r["bytes"] for r in own)
+        share = min(1.0, documents / max(total, 1), size / max(length, 1))
+        shares.append(int(1_000_000 * share))
+        documents, size = documents - share * total, size - share * length
+    is_seen = F.col("_quality").isNotNull() | F.col("_toxic").isNotNull()
+    drawn = F.pmod(F.xxhash64(F.lit(7), "_text"), F.lit(1_000_000))
+    chosen = docs.select(F.col(doc_id).alias("_id"), F.col(text).cast("string").alias("_text")).where(drawn < max(shares))
+    chosen = chosen.join(reviews, "_id", "left").where(drawn < F.when(is_seen, shares[0]).otherwise(shares[1]))
+    chosen = chosen.withColumn("_s", _statistics(F.col("_text")))
 
     sample = (chosen.select("_text", *[v.alias(fault) for fault, v in votes.items()]).where("_text != ''")
               .groupBy("_text").agg(*[F.max(fault).alias(fault) for fault in LABELLERS]).orderBy(F.xxhash64("_text"), "_text").collect())

@@ -223,6 +223,16 @@ def test_a_long_clean_document_is_accepted(spark):
     assert {r["doc_id"]: r["quality_scores"]["accepted"] for r in found} == {1: True, 2: False}
 
 
+def test_unreviewed_documents_train_the_scorer_too(spark):
+    rude = " you idiot and stupid loser, pathetic trash "
+    rows = [(i, words(5000 + i, 60) + (rude if i % 5 == 0 else "")) for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    # The reviewers have seen 124 documents, four of them toxic: too few to learn from alone.
+    labels = spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(150) if i % 5 or i < 20], "doc_id long, quality int, toxic int")
+    found = {r["doc_id"]: r["quality_scores"]["accepted"] for r in score_quality(docs, fit_quality(docs, labels)).collect()}
+    assert sum(found[i] == (i % 5 > 0) for i in range(1000)) >= 990
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
