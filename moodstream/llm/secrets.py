@@ -12,7 +12,8 @@ zero. In each class of string length, the number of random strings can hence be
 estimated from the upper half of the p-values (Storey, 2002), and the lowest
 p-value is accepted at which the share of false finds stays below a limit. Short
 strings, where chance makes ordinary names look random, so get a strict limit,
-and long ones a lenient one. Everything is DataFrame functions.
+and long ones a lenient one. Where the upper half is empty, a few random strings
+may still be in the lower one, and a limit by length applies. Everything is DataFrame functions.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ ALPHABETS = {"^[0-9a-f]+$": "0123456789abcdef", "^[A-Z2-7]+$": "234567ABCDEFGHIJ
 KINDS = ("assign", "access", "hex", "random")
 FALSE_FINDS = 0.05
 P_STEPS = 50
+#: So many random strings may all have p-values below a half by chance (once in 16 times).
+UNSEEN = 4
 REDACTED = "[redacted]"
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 
@@ -131,7 +134,7 @@ def p_random(token: Column) -> Column:
 
 
 def fit_limits(docs: DataFrame, text: str = "text", false_finds: float = FALSE_FINDS) -> dict[int, float]:
-    """The least p-value that counts as random, for each class of string length; classes without one are left out.
+    """The least p-value that counts as random, for each class of string length that occurs.
 
     Every distinct long string of all texts takes part; a string that is repeated counts once. Only counts by class
     and p-value reach the driver, at most P_STEPS for each doubling of the length.
@@ -146,9 +149,15 @@ def fit_limits(docs: DataFrame, text: str = "text", false_finds: float = FALSE_F
     limits = {}
     for c, n in counts.items():
         random = 2 * sum(n[P_STEPS // 2:])
+        if not random:
+            step = max(1, round(P_STEPS / 2 * min(1.0, (20 / 2**(c / 2))**2)))  # a half at 20 characters, an eighth at 40
+            while sum(n[step:]) > UNSEEN:
+                step += 1
+            limits[c] = step / P_STEPS
+            continue
         for step in range(P_STEPS):
             found = sum(n[step:])
-            if found and random and found - random * (1 - step / P_STEPS) <= false_finds * found:
+            if found and found - random * (1 - step / P_STEPS) <= false_finds * found:
                 limits[c] = step / P_STEPS
                 break
     return limits

@@ -16,7 +16,7 @@ from moodstream.llm.language_id import fit_dictionaries, identify_language
 from moodstream.llm.nearest import top_inner_products
 from moodstream.llm.quality import fit_quality, score_quality
 from moodstream.llm.repeated_passages import COVER, PERIOD, remove_repeated
-from moodstream.llm.secrets import find_secrets, redact_secrets, spans_text
+from moodstream.llm.secrets import find_secrets, p_random, redact_secrets, spans_text
 from moodstream.llm.shingle_join import keep_one_each, near_duplicates
 from moodstream.llm.url_rules import SiteRule, judge_urls
 
@@ -132,6 +132,16 @@ def test_random_strings_are_found_and_names_are_not(spark):
     assert len([i for i in found if i < 200]) >= 150 and len([i for i in found if i >= 200]) <= 15
 
 
+def test_a_lone_long_random_string_is_found(spark):
+    r = random.Random(12)
+    # Random strings made up for the test stand in for keys; each is the only long string of its table.
+    keys = ["".join(r.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=90)) for _ in range(60)]
+    p = [x["p"] for x in spark.createDataFrame([(k,) for k in keys], "t string").select(p_random(F.col("t")).alias("p")).collect()]
+    key = next(k for k, value in zip(keys, p, strict=True) if 0.1 < value < 0.45)
+    docs = spark.createDataFrame([(1, f"see {key} there"), (2, "see " + "abcdefghij" * 9)], "doc_id long, text string")
+    assert {x["doc_id"]: x["text"] for x in redact_secrets(docs).collect()} == {1: "see [redacted] there", 2: "see " + "abcdefghij" * 9}
+
+
 def test_tokens_equal_the_library(spark, docs, texts):
     import tiktoken
     codec = TreeCodec(read_ranks(), leaf_chars=64)
