@@ -6,7 +6,9 @@ Points are discounted by the share of text that stands in links. The container
 with the most points wins, and siblings that hold prose of their own are kept
 with it. Parts that never belong to an article (menus, site headers and footers,
 sidebars, notices, adverts, forms, scripts, reader comments) are left out
-wherever they stand.
+wherever they stand. Where only a class or id says so, an element that holds most
+of the page's prose is kept all the same. Sections that stand apart are joined
+under their common ancestor.
 """
 
 from __future__ import annotations
@@ -50,30 +52,37 @@ SIBLING_SHARE = 0.2
 
 
 class Node:
-    """An element: its parent, whether it is left out, its points, and its text and link lengths."""
+    """An element: its parent, whether it is left out, and if only by its name; its points, and its text and link lengths."""
 
-    __slots__ = ("kind", "parent", "out", "points", "chars", "linked", "children")
+    __slots__ = ("kind", "parent", "out", "points", "chars", "linked", "children", "named")
 
-    def __init__(self, kind: str, parent: Node | None, out: bool):
-        self.kind, self.parent, self.out = kind, parent, out
+    def __init__(self, kind: str, parent: Node | None, out: bool, named: bool = False):
+        self.kind, self.parent, self.out, self.named = kind, parent, out, named
         self.points = self.chars = self.linked = 0
         self.children: list[Node | str | None] = []
 
 
-def is_around(kind: str, attrs: str, inside_article: bool) -> bool:
-    """Whether an element is a part around the article, by its name or its class, id, role or style."""
+def is_hidden(kind: str, attrs: str, inside_article: bool) -> bool:
+    """Whether an element is never part of the article, by its kind or because it isn't shown."""
     if kind in LEFT_OUT or (kind == "header" and not inside_article):
         return True
-    if "=" not in attrs and "hidden" not in attrs or kind in ("html", "body", "article", "main") and "comment" not in attrs.lower():
+    if "hidden" not in attrs.lower() and "style" not in attrs.lower() or kind in ("html", "body", "article", "main"):
         return False
     for name, *values in ATTRIBUTE.findall(attrs):
         value, name = "".join(values), name.lower()
         if name == "hidden" or name == "aria-hidden" and value == "true" and kind != "a":
             return True
-        if name == "style":
-            if re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value, re.I):
-                return True
-        elif any(part.lower() in AROUND for part in NAME_PARTS.findall(value)):
+        if name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value, re.I):
+            return True
+    return False
+
+
+def is_around(kind: str, attrs: str) -> bool:
+    """Whether a class, id or role says that an element is a part around the article."""
+    if "=" not in attrs and "hidden" not in attrs or kind in ("html", "body", "article", "main") and "comment" not in attrs.lower():
+        return False
+    for name, *values in ATTRIBUTE.findall(attrs):
+        if name.lower() in ("class", "id", "role") and any(part.lower() in AROUND for part in NAME_PARTS.findall("".join(values))):
             return True
     return False
 
@@ -121,7 +130,8 @@ def parse(html: str) -> Node:
             up = node
             while up is not None and not inside:
                 inside, up = up.kind in ("article", "main"), up.parent
-        child = Node(kind, node, node.out or is_around(kind, attrs, inside))
+        child = Node(kind, node, node.out or is_hidden(kind, attrs, inside))
+        child.named = not child.out and is_around(kind, attrs)
         node.children.append(child)
         if not attrs.endswith("/") or kind in BLOCK:
             node = child
@@ -140,6 +150,26 @@ def walk(root: Node):
             stack += [c for c in reversed(node.children) if isinstance(c, Node)]
 
 
+def leave_out_named(root: Node) -> None:
+    """Leave out the elements that are named as parts around the article, but not those that hold most of the prose."""
+    nodes = list(walk(root))
+    if not any(n.named for n in nodes):
+        return
+    prose, around, articles = ({id(n): 0 for n in nodes} for _ in range(3))  # all prose, that in named elements, articles not in one
+    for node in reversed(nodes):
+        own = 0 if node.kind == "a" else sum(len(c.strip()) for c in node.children if isinstance(c, str))
+        below = [id(c) for c in node.children if isinstance(c, Node) and not c.out]
+        prose[id(node)] = own + (0 if node.kind == "a" else sum(prose[c] for c in below))
+        around[id(node)] = prose[id(node)] if node.named else sum(around[c] for c in below)
+        articles[id(node)] = 0 if node.named else (node.kind in ("article", "main")) + sum(articles[c] for c in below)
+    plain = prose[id(root)] - around[id(root)]
+    for node in nodes:
+        if node.parent is not None and node.parent.out:
+            node.out = True
+        elif node.named:
+            node.out = articles[id(root)] > 0 or 2 * prose[id(node)] <= prose[id(root)] or 4 * plain >= prose[id(node)]
+
+
 def score(root: Node) -> list[Node]:
     """Fill in lengths and points; returns the kept nodes, parents first."""
     nodes = list(walk(root))
@@ -186,6 +216,7 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     root = parse(html)
+    leave_out_named(root)
     nodes = score(root)
     best = max(nodes, key=worth)
     if not best.chars:
@@ -198,10 +229,19 @@ def main_text(html: str | None) -> str:
     if best.kind in ("article", "main") or best.parent is None:
         return " ".join(texts_of(best))
     least = SIBLING_SHARE * worth(best)
+    strongest = {id(n): worth(n) for n in nodes}
+    for node in reversed(nodes):
+        if node.parent is not None:
+            strongest[id(node.parent)] = max(strongest[id(node.parent)], strongest[id(node)])
+    up = best
+    while up.parent is not None:  # other strong containers may stand apart, below a common ancestor
+        if any(isinstance(c, Node) and not c.out and c is not up and strongest[id(c)] >= least for c in up.parent.children):
+            best = up
+        up = up.parent
     kept = []
     for child in best.parent.children:
         if isinstance(child, Node) and not child.out and (
-                child is best or worth(child) >= least or child.chars and child.linked < 0.25 * child.chars):
+                child is best or strongest[id(child)] >= least or child.chars and child.linked < 0.25 * child.chars):
             kept += texts_of(child)
     return " ".join(kept)
 

@@ -186,6 +186,17 @@ def test_the_article_of_a_page(spark):
     assert main_text(None) == main_text("") == ""
 
 
+def test_whole_articles_are_kept():
+    part = lambda k: f"<p>Part {k} says this, that, and more of it, at some length.</p>" * 3
+    text = lambda k: " ".join([f"Part {k} says this, that, and more of it, at some length."] * 3)
+    side = "<div class='sidebar'><p>Aside, briefly.</p></div>"
+    assert main_text(f"<body><div class='layout has-sidebar'><article>{part(1)}</article>{side}</div></body>") == text(1)
+    assert main_text(f"<body><div class='layout has-sidebar'><div>{part(1)}</div>{side}</div></body>") == text(1)
+    assert main_text(f"<body><article>{part(1)}</article><div class='comments'>{part(2) * 9}</div></body>") == text(1)
+    sections = "".join(f"<section><div>{part(k)}</div></section>" for k in range(3))
+    assert main_text(f"<body><div>{sections}</div></body>") == " ".join(text(k) for k in range(3))
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     r = random.Random(8)
     rows = [(i, [r.uniform(-1, 1) for _ in range(6)]) for i in range(150)] + [(200 + i, [0.5] * 6) for i in range(40)]
