@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodstream.llm.byte_bpe import encode_texts
+from moodstream.llm.components import stored
 from moodstream.llm.contamination import find_contained
 from moodstream.llm.html_text import extract_main_text
 from moodstream.llm.language_id import fit_dictionaries, identify_language
@@ -14,6 +15,8 @@ from moodstream.llm.quality import fit_quality, score_quality
 from moodstream.llm.repeated_passages import remove_repeated
 from moodstream.llm.secrets import find_secrets, spans_text
 from moodstream.llm.shingle_join import near_duplicates
+from moodstream.llm.simhash import add_fingerprints, group_fingerprints
+from moodstream.llm.token_alignment import align_tokenizers
 from moodstream.llm.url_rules import SiteRule, judge_urls
 
 #: Which sites the crawl keeps; the longest rule that fits decides.
@@ -94,3 +97,16 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     least = found.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("least"))
     return (found.join(least, "group", "left")
             .select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id")))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash of every document, and the smallest id of the documents that close fingerprints connect."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    found = stored(group_fingerprints(stored(add_fingerprints(docs).select("doc_id", "fingerprint"), "simhashes")), "simhash-groups")
+    least = found.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    return found.join(least, "group").select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def document_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    return align_tokenizers(read(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "alignment.*")
