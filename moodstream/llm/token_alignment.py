@@ -15,23 +15,25 @@ corpus is; their counts may be collected and sent to every task.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodstream.llm.byte_bpe import SPLIT_PATTERN
 from moodstream.llm.components import stored
 
-#: Longer texts are encoded in parts of about this many characters.
-PART_CHARS = 1 << 16
-#: A single space between visible ASCII characters: both tokenizers start a token there, whatever stands around it.
-CUT = re.compile(r"(?<=[!-~]) (?=[!-~])")
-SLICE_CHARS = 1 << 20
+#: A single space between visible characters. Both vocabularies start a token there, and no token of either spans it.
+CUT = re.compile(r" (?<=\S )(?=\S)")
+#: A task remembers the tokens of parts until these have this many characters together.
+REMEMBERED_CHARS = 2_000_000
 ALIGNED = "n_a long, n_b long, n_groups long, groups_sha256 string, links binary"
 MEASURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
@@ -47,84 +49,74 @@ def byte_level_alphabet() -> dict[str, int]:
 
 
 class Aligner:
-    """Encodes texts by a byte-level BPE file (A) and a SentencePiece file (B) and aligns the tokens."""
+    """Encodes texts by a byte-level BPE file (A) and a SentencePiece file (B) and aligns the tokens.
+
+    A text is cut at the spaces between words, where both vocabularies start a token anyway. The same words come again
+    and again, so each is encoded once and its tokens are remembered.
+    """
 
     def __init__(self, byte_level: str, pieces: bytes):
         import sentencepiece
-        import tokenizers
+        import tiktoken
 
-        self.a = tokenizers.Tokenizer.from_str(byte_level)
-        self.a.encode_special_tokens = True
-        self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         alphabet = byte_level_alphabet()
-        names = [self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size())]
-        self.bytes_a = [bytes(alphabet[c] for c in name) if set(name) <= alphabet.keys() else name.encode() for name in names]
+        vocabulary = json.loads(byte_level)
+        special = {t["content"] for t in vocabulary["added_tokens"]}
+        ranks = {bytes(map(alphabet.__getitem__, name)): i for name, i in vocabulary["model"]["vocab"].items() if name not in special}
+        self.a = tiktoken.Encoding("a", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
+        self.len_a = np.zeros(max(ranks.values()) + 1, np.int64)
+        for token, i in ranks.items():
+            self.len_a[i] = len(token)
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(name[3:5], 16)]) if self.b.is_byte(i) else name.replace("▁", " ").encode()
                         for i, name in enumerate(names)]
-        self.len_a, self.len_b = (np.array([len(t) for t in table]) for table in (self.bytes_a, self.bytes_b))
-        self.pair_type = np.dtype("<u4" if len(names) * len(self.bytes_a) < 2**32 else "<u8")
-        # The written form of a token, by what follows it: another one of its side, or the end of its part of the group.
-        self.written_a, self.written_b = ([f"{i}{after}" for after in ends for i in range(len(table))]
-                                          for table, ends in ((self.bytes_a, ",|"), (self.bytes_b, ",;")))
-
-    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Token ids of A and B for each text; none where a vocabulary can't give back the text with a space before it."""
-        parts, owner = [], []
-        for k, text in enumerate(texts):
-            start = 0
-            while start <= len(text):
-                cut = CUT.search(text, start + PART_CHARS) if len(text) - start > PART_CHARS else None
-                end = cut.start() if cut else len(text)
-                parts.append(text[start:end])
-                owner.append(k)
-                start = end + 1
-        spaced = [" " + part for part in parts]
-        all_a = [e.ids for e in self.a.encode_batch_fast(spaced, add_special_tokens=False)]
-        all_b = self.b.encode(parts, num_threads=1)
-        found: list[list] = [[[], [], True] for _ in texts]
-        for k, part, a, b in zip(owner, spaced, all_a, all_b, strict=True):
-            own, data = found[k], part.encode()
-            own[0] += a
-            own[1] += b
-            own[2] = own[2] and all(b"".join(map(table.__getitem__, ids)) == data for table, ids in ((self.bytes_a, a), (self.bytes_b, b)))
-        none = np.zeros(0, np.int64)
-        return [(np.array(a, np.int64), np.array(b, np.int64)) if exact else (none, none) for a, b, exact in found]
-
-    def align(self, a: np.ndarray, b: np.ndarray) -> tuple[int, str, np.ndarray]:
-        """Number of groups, the digest of their written form, and the linked pairs, packed as numbers."""
+        self.len_b = np.array([len(token) for token in self.bytes_b])
+        self.pair_type = np.dtype("<u4" if len(self.len_a) * len(self.len_b) < 2**32 else "<u8")
+        # The written form of a token, by what follows it: another one of its side, or the end of its side of the group.
+        self.written_a, self.written_b = ([f"{i}{after}" for after in ends for i in range(len(sizes))]
+                                          for sizes, ends in ((self.len_a, ",|"), (self.len_b, ",;")))
+        self.known: dict[str, tuple[list[int], list[int]] | None] = {}
+        self.room = REMEMBERED_CHARS
+
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of A and B for the text with a space before it; none if B can't give it back.
+
+        A always can: a byte-level vocabulary has a token for each byte.
+        """
+        parts = CUT.split(text)
+        new = list({p for p in parts if p not in self.known})
+        if sum(map(len, new)) > self.room:
+            self.known, self.room, new = {}, REMEMBERED_CHARS, list(set(parts))
+        self.room -= sum(map(len, new))
+        for part, b in zip(new, self.b.encode(new, num_threads=1), strict=True):
+            part_bytes = (" " + part).encode()
+            exact = b"".join([self.bytes_b[i] for i in b]) == part_bytes
+            self.known[part] = (self.a.encode_ordinary(" " + part), b) if exact else None
+        found = list(map(self.known.__getitem__, parts))
+        if None in found:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        a, b = zip(*found, strict=True)
+        return np.array(list(chain.from_iterable(a)), np.int64), np.array(list(chain.from_iterable(b)), np.int64)
+
+    def align(self, text: str) -> tuple[int, int, int, str, bytes]:
+        """Token counts, number of groups, the digest of their written form, and the linked pairs, packed as numbers."""
+        a, b = self.encode(text)
         if not len(a):
-            return 0, "", np.zeros(0, self.pair_type)
+            return 0, 0, 0, "", b""
         _, last_a, last_b = np.intersect1d(np.cumsum(self.len_a[a]), np.cumsum(self.len_b[b]), assume_unique=True, return_indices=True)
         closes_a, closes_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
         closes_a[last_a] = closes_b[last_b] = 1
         group = np.concatenate([2 * (np.cumsum(closes_a) - closes_a), 2 * (np.cumsum(closes_b) - closes_b) + 1])
-        words = (list(map(self.written_a.__getitem__, (a + closes_a * len(self.bytes_a)).tolist()))
-                 + list(map(self.written_b.__getitem__, (b + closes_b * len(self.bytes_b)).tolist())))
-        written = "".join(map(words.__getitem__, np.argsort(group, kind="stable").tolist()))[:-1]
-        pairs = a[last_a] * len(self.bytes_b) + b[last_b]
-        return len(last_a), sha256(written.encode()).hexdigest(), pairs.astype(self.pair_type)
+        words = ([self.written_a[i] for i in (a + closes_a * len(self.len_a)).tolist()]
+                 + [self.written_b[i] for i in (b + closes_b * len(self.len_b)).tolist()])
+        written = "".join([words[i] for i in np.argsort(group, kind="stable").tolist()])[:-1]
+        pairs = a[last_a] * len(self.len_b) + b[last_b]
+        return len(a), len(b), len(last_a), sha256(written.encode()).hexdigest(), pairs.astype(self.pair_type).tobytes()
 
 
 def align_batch(aligner: Aligner, texts: pa.Array) -> pa.Array:
-    rows: list[tuple] = []
-    waiting: list[str] = []
-
-    def flush() -> None:
-        for a, b in aligner.encode(waiting):
-            groups, digest, pairs = aligner.align(a, b)
-            rows.append((len(a), len(b), groups, digest, pairs.tobytes()))
-        waiting.clear()
-
-    size = 0
-    for text in texts:
-        waiting.append(text.as_py())
-        size += len(waiting[-1])
-        if size > SLICE_CHARS:
-            flush()
-            size = 0
-    flush()
-    columns = list(zip(*rows, strict=True)) or [()] * 5
+    columns = list(zip(*[aligner.align(text.as_py()) for text in texts], strict=True)) or [()] * 5
     types = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
     return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
                                       ["n_a", "n_b", "n_groups", "groups_sha256", "links"])
@@ -175,7 +167,6 @@ def align_tokenizers(docs: DataFrame, text: str = "text", folder: str | None = N
     @F.arrow_udf(ALIGNED)
     def align(texts: pa.Array) -> pa.Array:
         if not aligners:
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
             aligners.append(Aligner(*shared.value))
         return align_batch(aligners[0], texts)
 
@@ -185,7 +176,7 @@ def align_tokenizers(docs: DataFrame, text: str = "text", folder: str | None = N
                    "aligned-texts")
 
     pairs, counts = pair_counts(texts, pair_type)
-    pieces_of = pairs % len(own.bytes_b)
+    pieces_of = pairs % len(own.len_b)
     highest = np.zeros(int(pieces_of.max(initial=0)) + 1, np.int64)
     np.maximum.at(highest, pieces_of, counts)
     table = context.broadcast((pairs, counts, counts == highest[pieces_of]))

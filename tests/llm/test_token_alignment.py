@@ -10,7 +10,7 @@ import pytest
 import sentencepiece
 import tokenizers
 
-from moodstream.llm.token_alignment import PART_CHARS, align_tokenizers
+from moodstream.llm.token_alignment import align_tokenizers
 
 
 @pytest.fixture(scope="module")
@@ -69,10 +69,9 @@ def test_measures_equal_a_plain_version(spark, by_hand):
     assert all(r["text"] == texts[i] and r["copies"] == "kept" for i, r in found.items())
 
 
-def test_parts_of_a_long_text_equal_the_whole(spark, by_hand):
+def test_a_long_text_has_the_tokens_of_the_whole(spark, by_hand):
     words = ["Alpha", "beta,", "12", "gamma's", " two", "\n", "é", "(x)", "don't", "　", "-", "日本"]
-    text = " ".join(words[(i * i + i // 7) % len(words)] for i in range(PART_CHARS // 2))
-    assert len(text) > 2 * PART_CHARS
+    text = " ".join(words[(i * i + i // 7) % len(words)] for i in range(60_000))
     docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
     own = align_tokenizers(docs).first()["alignment"]
     folder = os.environ["TOKENIZER_DIR"]
