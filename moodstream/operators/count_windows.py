@@ -1,166 +1,75 @@
-"""Global arrival numbering and sliding count windows.
+"""Arrival numbering and sliding count windows.
 
 A count window of ``size`` records reported every ``slide`` records needs
-each record's global position 1..N in arrival order. ``row_number()`` over
-an unpartitioned window would send every row to one task, so numbering is
-done in ranges instead:
-
-1. one aggregate pass finds N, and a second one approximate quantiles of the
-   leading order column, which cut it into at most ``max_ranges`` ranges of
-   about equal row counts (a burst of arrivals is spread over many ranges
-   instead of landing in one task); a grouped count per range gives a table
-   whose size is bounded by ``max_ranges``;
-3. a running sum over that small table gives each range's offset, which is
-   broadcast back (its size is bounded, not data dependent);
-4. rows are numbered inside their range with ``row_number()``, partitioned
-   by range, and shifted by the offset.
-
-Rows with equal leading keys share a range, so the numbering is exact for any
-choice of range bounds.
+each record's position 1..N in arrival order. ``row_number()`` over an
+unpartitioned window would send every row to one task, and one over a group
+would send a hot group to one, so rows are numbered in ranges instead:
+
+1. rows are sorted into ranges by the whole sort key, group columns first.
+   Spark samples the keys to cut ranges of about equal size. The order
+   columns end in a unique id, so rows that share a time or value can be
+   split between ranges too;
+2. within its range, a row's place is known from the sort itself;
+3. a group that runs through several ranges needs the counts of the ones
+   before: a running sum over a small table with one row for each group and
+   range.
 """
 
 from __future__ import annotations
 
-import math
+from functools import reduce
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from moodstream.session import ensure_checkpoint_dir
 
 DEFAULT_SIZE = 100
 DEFAULT_SLIDE = 80
-TARGET_ROWS_PER_RANGE = 4_000_000
-MAX_RANGES = 1 << 16
-# Ranges per group: a binary search over this many cut points runs per row.
-MAX_GROUP_RANGES = 1 << 12
+# monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
+ROW_BITS = 33
 
 
-def _leading_key(df: DataFrame, col: str) -> Column:
-    dtype = df.schema[col].dataType
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(F.col(col).cast("timestamp"))
-    if isinstance(dtype, (T.FloatType, T.DoubleType, T.DecimalType)):
-        return F.col(col).cast("double")
-    return F.col(col).cast("long")
+def sort_into_ranges(rows: DataFrame, keys: list[str], ranges: int | None = None) -> DataFrame:
+    """Sort a table into one range for each task and add ``_at``, which grows in that order.
 
-
-def with_equal_count_ranges(df: DataFrame, key: str, ranges: int, out: str = "_range") -> DataFrame:
-    """Add ``out``, a range index of each row from approximate quantiles of ``key``.
-
-    The index is a non-decreasing function of the key (equal keys share a
-    range), so numbering stays exact whatever the quantiles' error; the error
-    only moves range sizes. The ``ranges - 1`` cut points are collected (a
-    bounded list) and the binary search per row runs JVM-side.
-    """
-    if ranges <= 1:
-        return df.withColumn(out, F.lit(0).cast("long"))
-    probs = [k / ranges for k in range(1, ranges)]
-    cuts = df.agg(F.percentile_approx(F.col(key).cast("double"), probs, max(10_000, 20 * ranges))).first()[0]
-    bounds = sorted(set(float(c) for c in cuts or [] if c is not None))
-    if not bounds:
-        return df.withColumn(out, F.lit(0).cast("long"))
-    splits = [-math.inf] + bounds + [math.inf]
-    bucketizer = Bucketizer(splits=splits, inputCol="_range_key", outputCol="_range_at")
-    keyed = df.withColumn("_range_key", F.col(key).cast("double"))
-    return (bucketizer.transform(keyed).withColumn(out, F.col("_range_at").cast("long"))
-            .drop("_range_key", "_range_at"))
-
-
-def number_in_order(df: DataFrame, order_cols: list[str], seq_col: str = "seq",
-                    target_rows_per_range: int = TARGET_ROWS_PER_RANGE,
-                    max_ranges: int = MAX_RANGES) -> tuple[DataFrame, int]:
-    """Add ``seq_col``: the 1-based position of each row in ``order_cols`` order.
-
-    Returns the numbered frame and the row count N. ``order_cols`` must order
-    the rows totally (the last column a unique id). Rows with a null leading
-    key are not numbered and are dropped. ``df`` is read three times, so pass
-    a materialised (checkpointed) projection when it is expensive to compute.
+    The rows are checkpointed, so that they keep their places when a lost executor's work is repeated.
     """
-    lead = order_cols[0]
-    keyed = df.withColumn("_key", _leading_key(df, lead)).filter(F.col("_key").isNotNull())
-    stats = keyed.agg(F.count(F.lit(1)).alias("n")).first()
-    spark = df.sparkSession
-    if stats is None or not stats["n"]:
-        return keyed.drop("_key").withColumn(seq_col, F.lit(None).cast("long")).limit(0), 0
-    n = stats["n"]
-    ranges = max(1, min(max_ranges, math.ceil(n / target_rows_per_range)))
-    ranged = with_equal_count_ranges(keyed, "_key", ranges)
-    # At most `ranges` rows: the running sum runs over a table of bounded size.
-    offsets = (ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_cnt"))
-               .withColumn("_offset", F.coalesce(
-                   F.sum("_cnt").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)))
-               .select("_range", "_offset"))
-    offsets = spark.createDataFrame(offsets.collect(), "_range long, _offset long") \
-        if ranges <= 1024 else offsets
-    within = Window.partitionBy("_range").orderBy(*[F.col(c) for c in order_cols])
-    numbered = (ranged.join(F.broadcast(offsets), "_range")
-                .withColumn(seq_col, F.col("_offset") + F.row_number().over(within))
-                .drop("_key", "_range", "_offset"))
-    return numbered, int(n)
-
-
-def _upper_bound(cuts: Column, key: Column, max_len: int) -> Column:
-    """Number of entries of the sorted array ``cuts`` that are <= ``key`` (a binary search)."""
-    steps = max(1, math.ceil(math.log2(max_len + 1)) + 1)
-
-    def step(acc, _):
-        mid = F.floor((acc["lo"] + acc["hi"]) / 2).cast("int")
-        go_right = F.element_at(cuts, mid + 1) <= key
-        done = acc["lo"] >= acc["hi"]
-        return F.when(done, acc).otherwise(F.when(
-            go_right, F.struct((mid + 1).alias("lo"), acc["hi"].alias("hi")))
-            .otherwise(F.struct(acc["lo"].alias("lo"), mid.alias("hi"))))
-
-    start = F.struct(F.lit(0).alias("lo"), F.size(cuts).cast("int").alias("hi"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step)["lo"]
+    ensure_checkpoint_dir(rows.sparkSession)
+    dealt = rows.repartitionByRange(ranges, *keys) if ranges else rows.repartitionByRange(*keys)
+    return dealt.sortWithinPartitions(*keys).withColumn("_at", F.monotonically_increasing_id()).checkpoint()
 
 
 def number_within_groups(df: DataFrame, group_cols: list[str], order_cols: list[str], seq_col: str = "seq",
-                         count_col: str | None = None, target_rows_per_range: int = TARGET_ROWS_PER_RANGE,
-                         max_ranges: int = MAX_GROUP_RANGES) -> DataFrame:
+                         count_col: str | None = None, ranges: int | None = None) -> DataFrame:
     """Add ``seq_col``: the 1-based position of each row within its group, in ``order_cols`` order.
 
-    The range scheme of ``number_in_order``, per group. A group larger than
-    ``target_rows_per_range`` is cut into ranges of about equal row counts
-    at approximate quantiles of its leading order column, found by one
-    grouped aggregate over the large groups only; each row finds its range
-    by a binary search over its group's cut points. Ranges are counted, the
-    offsets are running sums per group, and rows are numbered inside
-    (group, range), so a group holding a third of all rows is spread over
-    many tasks. Small groups are one range each, which keeps the offset
-    table near the number of groups. ``count_col`` optionally carries the
-    group's row count.
+    ``order_cols`` must order a group's rows totally (the last column a unique
+    id). Rows whose first order column is null are dropped; a null group is a
+    group. ``count_col`` optionally carries the group's row count. ``ranges``
+    is the number of tasks to sort in, by default that of any shuffle.
     """
-    lead = order_cols[0]
-    keyed = df.withColumn("_key", _leading_key(df, lead).cast("double")).filter(F.col("_key").isNotNull())
-    sizes = keyed.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    largest = sizes.agg(F.max("_n")).first()[0] or 0
-    parts = max(1, min(max_ranges, math.ceil(largest / target_rows_per_range)))
-    if parts > 1:
-        probs = [k / parts for k in range(1, parts)]
-        big = sizes.filter(F.col("_n") > target_rows_per_range).select(*group_cols)
-        cuts = (keyed.join(big, group_cols, "left_semi").groupBy(*group_cols)
-                .agg(F.percentile_approx("_key", probs, max(10_000, 20 * parts)).alias("_cuts")))
-        with_cuts = sizes.join(cuts, group_cols, "left")
-        ranged = keyed.join(with_cuts, group_cols).withColumn(
-            "_range", F.when(F.col("_cuts").isNull(), F.lit(0))
-            .otherwise(_upper_bound(F.col("_cuts"), F.col("_key"), parts - 1)).cast("long"))
-    else:
-        ranged = keyed.join(sizes, group_cols).withColumn("_range", F.lit(0).cast("long"))
-    prior = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (ranged.groupBy(*group_cols, "_range").agg(F.count(F.lit(1)).alias("_cnt"))
-               .withColumn("_offset", F.coalesce(F.sum("_cnt").over(prior), F.lit(0)))
-               .select(*group_cols, "_range", "_offset"))
-    within = Window.partitionBy(*group_cols, "_range").orderBy(*[F.col(c) for c in order_cols])
-    out = (ranged.join(offsets, [*group_cols, "_range"])
-           .withColumn(seq_col, F.col("_offset") + F.row_number().over(within)))
+    rows = df.filter(F.col(order_cols[0]).isNotNull())
+    placed = sort_into_ranges(rows, [*group_cols, *order_cols], ranges)
+    placed = placed.withColumn("_range", F.shiftright("_at", ROW_BITS))
+
+    runs = placed.groupBy(*group_cols, "_range").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    group = Window.partitionBy(*group_cols)
+    before = F.coalesce(F.sum("_rows").over(group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    names = {c: f"_group{k}" for k, c in enumerate(group_cols)}
+    runs = runs.select(*[F.col(c).alias(name) for c, name in names.items()], F.col("_range").alias("_run"),
+                       (before - F.col("_first") + 1).alias("_shift"), F.sum("_rows").over(group).alias("_total"))
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(name)) for c, name in names.items()], F.col("_range") == F.col("_run"))
+    out = placed.join(runs, same).withColumn(seq_col, F.col("_at") + F.col("_shift"))
     if count_col:
-        out = out.withColumn(count_col, F.col("_n"))
-    return out.drop("_key", "_range", "_offset", "_n", "_cuts")
+        out = out.withColumn(count_col, F.col("_total"))
+    return out.drop("_at", "_range", "_run", "_shift", "_total", *names.values())
+
+
+def number_in_order(df: DataFrame, order_cols: list[str], seq_col: str = "seq", ranges: int | None = None) -> tuple[DataFrame, int]:
+    """The numbering of ``number_within_groups`` over the whole table; returns the rows and their number."""
+    numbered = number_within_groups(df, [], order_cols, seq_col, ranges=ranges)
+    return numbered, numbered.agg(F.max(seq_col)).first()[0] or 0
 
 
 def window_ids(seq: Column, total: Column | int, size: int = DEFAULT_SIZE,

@@ -3,7 +3,7 @@
 Every statistic is per group (``series`` by default) and is computed from
 sums that aggregate partially inside each task, so a group holding most of
 the rows never lands whole in one task. Exact quantiles number each group in
-ranges (see ``number_within_groups``) instead of collecting its values.
+sorted ranges (see ``number_within_groups``) instead of collecting its values.
 """
 
 from __future__ import annotations

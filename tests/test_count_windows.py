@@ -53,7 +53,7 @@ def test_range_numbering_equals_row_number(spark):
     base = dt.datetime(2026, 3, 1)
     rows = [(i, base + dt.timedelta(seconds=rng.randint(0, 5000))) for i in range(3000)]
     df = spark.createDataFrame(rows, "line_id long, received_at timestamp")
-    numbered, n = cw.number_in_order(df, ["received_at", "line_id"], target_rows_per_range=100)
+    numbered, n = cw.number_in_order(df, ["received_at", "line_id"], ranges=30)
     got = {r.line_id: r.seq for r in numbered.collect()}
     expected = {lid: k + 1 for k, (lid, _) in enumerate(sorted(rows, key=lambda r: (r[1], r[0])))}
     assert n == 3000 and got == expected
@@ -63,7 +63,7 @@ def test_group_numbering_with_many_ranges(spark):
     rng = random.Random(5)
     rows = [(i, rng.choice("abc"), rng.random() * 100) for i in range(2000)]
     df = spark.createDataFrame(rows, "id long, g string, y double")
-    numbered = cw.number_within_groups(df, ["g"], ["y", "id"], count_col="n", target_rows_per_range=50)
+    numbered = cw.number_within_groups(df, ["g"], ["y", "id"], count_col="n", ranges=40)
     got = {r.id: (r.seq, r.n) for r in numbered.collect()}
     for g in "abc":
         members = sorted((r for r in rows if r[1] == g), key=lambda r: (r[2], r[0]))
@@ -78,10 +78,7 @@ def test_burst_of_arrivals_is_spread_over_ranges(spark):
     burst = [base + dt.timedelta(days=4, microseconds=rng.randint(0, 999_999)) for _ in range(1000)]
     rows = list(enumerate(spread + burst))
     df = spark.createDataFrame(rows, "line_id long, received_at timestamp")
-    keyed = df.withColumn("_key", F.unix_micros("received_at"))
-    sizes = [r["count"] for r in cw.with_equal_count_ranges(keyed, "_key", 30).groupBy("_range").count().collect()]
-    assert max(sizes) <= 3 * 3000 / 30
-    numbered, n = cw.number_in_order(df, ["received_at", "line_id"], target_rows_per_range=100)
+    numbered, n = cw.number_in_order(df, ["received_at", "line_id"], ranges=30)
     got = {r.line_id: r.seq for r in numbered.collect()}
     expected = {lid: k + 1 for k, (lid, _) in enumerate(sorted(rows, key=lambda r: (r[1], r[0])))}
     assert n == 3000 and got == expected
@@ -93,18 +90,29 @@ def test_hot_group_with_heavy_tail_is_split_evenly(spark):
     rows = [(i, "hot", 10 ** rng.uniform(0, 6)) for i in range(3000)] + \
            [(3000 + i, rng.choice("abc"), rng.random()) for i in range(300)] + [(4000, "hot", 5.0), (4001, "hot", 5.0)]
     df = spark.createDataFrame(rows, "id long, g string, y double")
-    numbered = cw.number_within_groups(df, ["g"], ["y", "id"], count_col="n", target_rows_per_range=100)
+    numbered = cw.number_within_groups(df, ["g"], ["y", "id"], count_col="n", ranges=33)
     got = {r.id: (r.seq, r.n) for r in numbered.collect()}
     for g in ["hot", "a", "b", "c"]:
         members = sorted((r for r in rows if r[1] == g), key=lambda r: (r[2], r[0]))
         assert [got[r[0]] for r in members] == [(k + 1, len(members)) for k in range(len(members))]
 
 
-def test_upper_bound_search(spark):
-    cuts = [1.0, 2.0, 2.0, 5.0]
-    df = spark.createDataFrame([(float(k) / 2,) for k in range(14)], "k double")
-    got = df.select("k", cw._upper_bound(F.array(*[F.lit(c) for c in cuts]), F.col("k"), len(cuts)).alias("u"))
-    assert all(r.u == sum(1 for c in cuts if c <= r.k) for r in got.collect())
+def test_one_time_on_half_the_rows_still_gives_even_tasks(spark):
+    same, other = dt.datetime(2026, 3, 2), dt.datetime(2026, 3, 1)
+    rows = [(i, same if i % 2 else other + dt.timedelta(seconds=i)) for i in range(4000)]
+    df = spark.createDataFrame(rows, "line_id long, received_at timestamp").repartition(8)
+    placed = cw.sort_into_ranges(df, ["received_at", "line_id"], ranges=20)
+    sizes = [r["count"] for r in placed.groupBy(F.shiftright("_at", cw.ROW_BITS)).count().collect()]
+    assert len(sizes) > 10 and max(sizes) <= 3 * 4000 / 20
+    numbered, _ = cw.number_in_order(df, ["received_at", "line_id"], ranges=20)
+    got = {r.line_id: r.seq for r in numbered.collect()}
+    assert got == {i: k + 1 for k, (i, _) in enumerate(sorted(rows, key=lambda r: (r[1], r[0])))}
+
+
+def test_null_groups_and_an_empty_table(spark):
+    df = spark.createDataFrame([(1, None, 5), (2, None, 4), (3, "a", 1), (4, "a", None)], "id long, g string, y int")
+    assert {r.id: r.seq for r in cw.number_within_groups(df, ["g"], ["y", "id"]).collect()} == {1: 2, 2: 1, 3: 1}
+    assert cw.number_in_order(df.filter("id > 9"), ["y", "id"])[1] == 0
 
 
 @pytest.mark.parametrize("p,n", [(7, 3), (2, 9), (5, 5), (0, 4)])
