@@ -39,7 +39,10 @@ POST_SCHEMA = T.StructType([
             T.StructField("coordinates", T.ArrayType(T.ArrayType(T.ArrayType(T.DoubleType()))))]))])),
     T.StructField("_corrupt", T.StringType()),
 ])
-PARSE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt"}
+# Only what the JSON standard allows counts as JSON.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+PARSE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", **STRICT_JSON}
+DELETION_SCHEMA = "delete struct<status struct<id bigint>>"
 
 POST_COLUMNS = ["line_id", "id", "created_at", "text", "lang", "user_id", "screen_name",
                 "user_lang", "image_url", "followers", "lat", "lon", "bbox"]
@@ -56,6 +59,20 @@ def with_computed_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))
 
 
+def is_one_object(value: Column, parsed_cleanly: Column | None = None) -> Column:
+    """Whether a text is exactly one JSON object.
+
+    Parsers stop at the end of the first value, so the text is also read as the first of two array elements: anything
+    after the object changes their number. ``parsed_cleanly`` may say that the object itself is known to be sound.
+    """
+    braces = F.regexp_like(value, F.lit(r"^[ \t\r\n]*\{(?s:.*)\}[ \t\r\n]*$"))
+    sound = F.try_parse_json(value).isNotNull()
+    if parsed_cleanly is not None:
+        sound = F.when(parsed_cleanly, F.lit(True)).otherwise(sound)
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit(",0]"))) == 2
+    return F.coalesce(braces & sound & alone, F.lit(False))
+
+
 def _classified(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Attach the parsed struct ``_p``, typed fields and the reject reason ``_reason``."""
     value = F.col(value_col)
@@ -66,14 +83,11 @@ def _classified(lines: DataFrame, value_col: str = "value") -> DataFrame:
     text = F.coalesce(p["extended_tweet"]["full_text"], p["full_text"], p["text"])
     created = parse_created_at(p["created_at"])
     blank = F.regexp_like(F.coalesce(value, F.lit("")), F.lit(r"^[ \t\r\n]*$"))
-    # A clean parse proves the line is a JSON object. Lines the parser flagged
-    # (cut-off text, or a field of the wrong type, which still yields partial
-    # fields) pay for a second check of the whole text.
-    is_object = F.when(p["_corrupt"].isNull() & p["id"].isNotNull(), F.lit(True)).otherwise(
-        F.json_object_keys(value).isNotNull())
-    object_start = F.regexp_like(value, F.lit(r"^\s*\{"))
+    # Lines the parser flagged (broken text, or a field of the wrong type, which
+    # still yields the others) pay for a second check of the whole text.
+    is_object = is_one_object(value, p["_corrupt"].isNull() & p["id"].isNotNull())
     reason = (F.when(blank, F.lit("blank"))
-              .when(~(object_start & is_object), F.lit("not_json"))
+              .when(~is_object, F.lit("not_json"))
               .when(p["id"].isNull(), F.lit("no_id"))
               .when(created.isNull(), F.lit("no_created_at"))
               .when(text.isNull(), F.lit("no_text")))
@@ -127,6 +141,13 @@ def split_lines(lines: DataFrame, keep: list[str] | None = None) -> tuple[DataFr
     return posts, rejects
 
 
+def deletion_notices(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """(id, and the columns to keep) of the posts that deletion notices among raw lines name."""
+    named = F.from_json("value", DELETION_SCHEMA, STRICT_JSON)["delete"]["status"]["id"]
+    notices = with_computed_once(lines.filter(F.col("value").contains("delete")), named, "id")
+    return notices.filter(F.col("id").isNotNull() & is_one_object(F.col("value"))).select("id", *(keep or []))
+
+
 def dedupe_posts(posts: DataFrame) -> DataFrame:
     """One row per post id: the first arrival (received_at, then line_id) and the copy count.
 

@@ -82,3 +82,13 @@ def test_rejects_land_in_the_quarantine_table(spark, sf0001, tmp_dir):
     expected = parsing.reject_lines(read_post_lines(spark, sf0001))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
     assert got.count() > 0 and got.columns == ["line_id", "reason", "value"]
+
+
+def test_only_one_whole_json_object_is_a_post(spark):
+    post = '{"id": 1, "created_at": "Sun Mar 01 03:45:13 +0000 2026", "text": "made up for the test"'
+    good = [post + "}", f" {post}}}\n", post + ', "user": {"id": "no number"}}']
+    bad = [post, post + "} junk", post + "}" + post + "}", post + "}, {}", post + "}]", post + "}]}", post + ', "x": NaN}',
+           post.replace('"', "'") + "}", post + ',"x": "line\nbreak"}', "[" + post + "}]"]
+    lines = spark.createDataFrame(list(enumerate(good + bad)), "line_id long, value string")
+    assert {r.line_id for r in parsing.parse_posts(lines).collect()} == set(range(len(good)))
+    assert {r.reason for r in parsing.reject_lines(lines).collect()} == {"not_json"}
