@@ -9,6 +9,7 @@ sorted ranges (see ``number_within_groups``) instead of collecting its values.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -68,13 +69,17 @@ def quantiles(rows: DataFrame, ps: tuple[float, ...] = (0.25, 0.5, 0.75), value:
     return agg.select(group_col, F.col("p").cast("double").alias("p"), val.alias("value"))
 
 
+def _line(rows: DataFrame, x: Column, slope: str, intercept: str, group_col: str) -> DataFrame:
+    """Least-squares line of y over x per group, from moments about the mean, which stay exact far from zero."""
+    fit = rows.groupBy(group_col).agg(F.count(F.lit(1)).alias("n"), F.regr_slope(F.col("y"), x).alias("_slope"),
+                                      F.avg("y").alias("_y"), F.avg(x).alias("_x"))
+    fit = fit.withColumn(slope, F.col("_slope")).withColumn(intercept, F.col("_y") - F.col("_slope") * F.col("_x"))
+    return fit.select(group_col, "n", "a", "b")
+
+
 def regress_linear(rows: DataFrame, group_col: str = "series") -> DataFrame:
-    x, y = F.col("x"), F.col("y")
-    g = rows.groupBy(group_col).agg(F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
-                                    F.sum(x * y).alias("sxy"), F.sum(x * x).alias("sxx"))
-    denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    a = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom)
-    return g.select(group_col, "n", a.alias("a"), ((F.col("sy") - a * F.col("sx")) / F.col("n")).alias("b"))
+    """y = a x + b; a and b are null when x doesn't vary."""
+    return _line(rows, F.col("x"), "a", "b", group_col)
 
 
 def regress_origin(rows: DataFrame, group_col: str = "series") -> DataFrame:
@@ -85,28 +90,39 @@ def regress_origin(rows: DataFrame, group_col: str = "series") -> DataFrame:
 
 
 def regress_exponential(rows: DataFrame, group_col: str = "series") -> DataFrame:
-    """y = a e^(b x) from least squares of ln y weighted by y (rows with y > 0)."""
-    pos = rows.filter(F.col("y") > 0)
-    x, y = F.col("x"), F.col("y")
-    ly = F.log(y)
-    g = pos.groupBy(group_col).agg(F.count(F.lit(1)).alias("n"), F.sum(y).alias("sy"), F.sum(x * y).alias("sxy"),
-                                   F.sum(x * x * y).alias("sxxy"), F.sum(y * ly).alias("sylny"),
-                                   F.sum(x * y * ly).alias("sxylny"))
-    d = F.col("sy") * F.col("sxxy") - F.col("sxy") * F.col("sxy")
-    a = F.when(d != 0, F.exp((F.col("sxxy") * F.col("sylny") - F.col("sxy") * F.col("sxylny")) / d))
-    b = F.when(d != 0, (F.col("sy") * F.col("sxylny") - F.col("sxy") * F.col("sylny")) / d)
-    return g.select(group_col, "n", a.alias("a"), b.alias("b"))
+    """y = a e^(b x) from least squares of ln y weighted by y (rows with y > 0).
+
+    x is taken from its weighted mean, found in a first pass: sums of squares about zero would lose all their digits
+    when x is large against its spread.
+    """
+    positive = rows.filter(F.col("y") > 0)
+    y, logs, x = F.col("y"), F.log("y"), F.col("x") - F.col("_centre")
+    centres = positive.groupBy(group_col).agg((F.sum(F.col("x") * y) / F.sum(y)).alias("_centre"))
+    sums = positive.join(centres, group_col).groupBy(group_col).agg(
+        F.count(F.lit(1)).alias("n"), F.first("_centre").alias("_centre"), F.sum(y).alias("sy"), F.sum(x * y).alias("sxy"),
+        F.sum(x * x * y).alias("sxxy"), F.sum(y * logs).alias("syl"), F.sum(x * y * logs).alias("sxyl"), (F.min("x") < F.max("x")).alias("varies"))
+    sy, sxy, sxxy, syl, sxyl = (F.col(c) for c in ("sy", "sxy", "sxxy", "syl", "sxyl"))
+    d = sy * sxxy - sxy * sxy
+    b = F.when(F.col("varies") & (d != 0), (sy * sxyl - sxy * syl) / d)
+    return sums.select(group_col, "n", F.exp((sxxy * syl - sxy * sxyl) / F.when(b.isNotNull(), d) - b * F.col("_centre")).alias("a"), b.alias("b"))
 
 
 def regress_logarithmic(rows: DataFrame, group_col: str = "series") -> DataFrame:
-    """y = b + a ln x (rows with x > 0)."""
-    pos = rows.filter(F.col("x") > 0)
-    u, y = F.log(F.col("x")), F.col("y")
-    g = pos.groupBy(group_col).agg(F.count(F.lit(1)).alias("n"), F.sum(u).alias("su"), F.sum(y).alias("sy"),
-                                   F.sum(u * y).alias("suy"), F.sum(u * u).alias("suu"))
-    denom = F.col("n") * F.col("suu") - F.col("su") * F.col("su")
-    a = F.when(denom != 0, (F.col("n") * F.col("suy") - F.col("su") * F.col("sy")) / denom)
-    return g.select(group_col, "n", a.alias("a"), ((F.col("sy") - a * F.col("su")) / F.col("n")).alias("b"))
+    """y = b + a ln x (rows with x > 0); a and b are null when x doesn't vary."""
+    return _line(rows.filter(F.col("x") > 0), F.log("x"), "a", "b", group_col)
+
+
+def polynomial_about_zero(coefficients: np.ndarray, centre: float, scale: float) -> list[float]:
+    """Coefficients in x of a polynomial in (x - centre) / scale.
+
+    Worked out in fractions: far from zero the terms are huge and nearly cancel.
+    """
+    out = [Fraction(0)] * len(coefficients)
+    for power, c in enumerate(coefficients):
+        c = Fraction(float(c)) / Fraction(scale) ** power
+        for k in range(power + 1):
+            out[k] += c * math.comb(power, k) * Fraction(-centre) ** (power - k)
+    return [float(c) for c in out]
 
 
 def _solve_normal_equations(order: int, group_col: str):
@@ -114,28 +130,28 @@ def _solve_normal_equations(order: int, group_col: str):
         for pdf in batches:
             out = []
             for _, row in pdf.iterrows():
-                if row["n"] <= order or row["distinct_x"] <= order:
-                    continue
-                m = np.array([[row[f"sx{i + j}"] for j in range(order + 1)] for i in range(order + 1)], dtype=float)
-                v = np.array([row[f"sxy{i}"] for i in range(order + 1)], dtype=float)
-                if np.linalg.matrix_rank(m) < order + 1:
+                moments = np.array([[row[f"s{i + j}"] for j in range(order + 1)] for i in range(order + 1)], dtype=float)
+                if row["distinct_x"] <= order or np.linalg.matrix_rank(moments) < order + 1:
                     continue
-                coef = np.linalg.solve(m, v)
-                out.extend((row[group_col], k, float(c)) for k, c in enumerate(coef))
+                fitted = np.linalg.solve(moments, np.array([row[f"sy{i}"] for i in range(order + 1)], dtype=float))
+                found = polynomial_about_zero(fitted, row["_centre"], row["_scale"])
+                out.extend((row[group_col], k, c) for k, c in enumerate(found))
             yield pd.DataFrame(out, columns=[group_col, "power", "coefficient"])
     return solve
 
 
 def regress_polynomial(rows: DataFrame, order: int = 2, group_col: str = "series") -> DataFrame:
-    """Least-squares polynomial coefficients c0..c_order per group.
+    """Least-squares polynomial coefficients c0..c_order per group; none without a unique solution.
 
-    Power sums come from one grouped aggregate; each group's small normal
-    system is then solved with NumPy inside a task (one row per group).
+    A first pass finds each group's mean and spread of x. The power sums of the second pass are those of x about the
+    mean in units of the spread, so they are near 1 whatever the size of x. Each group's small system is then
+    solved with NumPy inside a task (one row per group).
     """
-    x, y = F.col("x"), F.col("y")
-    sums = [F.sum(F.pow(x, F.lit(k))).alias(f"sx{k}") for k in range(2 * order + 1)]
-    sums += [F.sum(F.pow(x, F.lit(k)) * y).alias(f"sxy{k}") for k in range(order + 1)]
-    g = rows.groupBy(group_col).agg(F.count(F.lit(1)).alias("n"), F.count_distinct(x).alias("distinct_x"), *sums)
+    scales = rows.groupBy(group_col).agg(F.avg("x").alias("_centre"), F.stddev_pop("x").alias("_scale")).filter("_scale > 0")
+    u = (F.col("x") - F.col("_centre")) / F.col("_scale")
+    sums = [F.avg(F.pow(u, F.lit(k))).alias(f"s{k}") for k in range(2 * order + 1)]
+    sums += [F.avg(F.pow(u, F.lit(k)) * F.col("y")).alias(f"sy{k}") for k in range(order + 1)]
+    g = rows.join(scales, group_col).groupBy(group_col, "_centre", "_scale").agg(F.count_distinct("x").alias("distinct_x"), *sums)
     schema = f"{group_col} string, power int, coefficient double"
     return g.mapInPandas(_solve_normal_equations(order, group_col), schema)
 
