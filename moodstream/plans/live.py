@@ -15,7 +15,7 @@ from moodstream.operators import profiles
 from moodstream.plans import reviews, sentiment
 from moodstream.session import work_path
 from moodstream.sources.tables import read_word_vectors
-from moodstream.streaming import jobs
+from moodstream.streaming import jobs, stored_posts
 
 
 def replay_settings(spark: SparkSession, name: str) -> jobs.StreamSettings:
@@ -65,6 +65,13 @@ def account_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.profile_columns(jobs.read_latest_version(spark, f"{settings.output}/accounts"))
 
 
+def honour_deletions(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored posts after the replayed raw stream, without those that a deletion notice names."""
+    settings = replay_settings(spark, "stored-posts")
+    jobs.run(stored_posts.keep_stored_posts(jobs.raw_lines_stream(spark, folder), settings), settings)
+    return stored_posts.read_stored_posts(spark, settings)
+
+
 def dedupe_posts(spark: SparkSession, folder: str) -> DataFrame:
     """One row per post id with its first arrival and copy count, kept on the replayed raw stream."""
     settings = replay_settings(spark, "dedupe-posts")

@@ -87,8 +87,8 @@ def publish_kafka(df: DataFrame, value_col: str, servers: str, topic: str) -> No
 
 
 def _start(stream: DataFrame, settings: StreamSettings, handler: Callable[[DataFrame, int], None],
-           name: str) -> StreamingQuery:
-    writer = (stream.writeStream.queryName(name).option("checkpointLocation", f"{settings.checkpoint}/{name}")
+           name: str, mode: str = "append") -> StreamingQuery:
+    writer = (stream.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", f"{settings.checkpoint}/{name}")
               .foreachBatch(handler))
     writer = writer.trigger(availableNow=True) if settings.available_now \
         else writer.trigger(processingTime=settings.interval)
