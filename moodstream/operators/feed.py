@@ -23,6 +23,8 @@ FOLLOWER_TOPIC = "fans_stat"
 ROLLUP_LANGUAGES = ["en", "fr", "es", "pt"]
 # Follower-mix fields (1-based) folded into each of the five display bands.
 FOLLOWER_BANDS = [[1, 2], [3], [4], [5], [6, 7, 8]]
+METHODS = ["nlp", "nb", "dl"]
+DAY_SECONDS = 86_400
 INTEGER_VARIANT_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
@@ -144,7 +146,7 @@ def _counted(rows: DataFrame) -> DataFrame:
 def sentiment_totals(feed: DataFrame) -> DataFrame:
     counted = _counted(_method_rows(feed.select("feed", "nlp", "nb", "dl")))
     totals = counted.groupBy("method").agg(F.sum("_pos").alias("positive"), F.sum("_neg").alias("negative"))
-    methods = feed.sparkSession.createDataFrame([("nlp",), ("nb",), ("dl",)], "method string")
+    methods = feed.sparkSession.createDataFrame([(m,) for m in METHODS], "method string")
     # Three fixed methods; a method with no rows still reports zeros.
     return (methods.join(F.broadcast(totals), "method", "left")
             .select("method", F.coalesce("positive", F.lit(0)).alias("positive"),
@@ -158,21 +160,52 @@ def tick_counts(feed: DataFrame, tick_seconds: int = 2) -> DataFrame:
             .groupBy("method", "tick").agg(F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n")))
 
 
-def running_totals(per_tick: DataFrame) -> DataFrame:
-    """Totals up to the end of each tick, from the per-tick counts of ``tick_counts``."""
-    w = Window.partitionBy("method").orderBy("tick").rowsBetween(Window.unboundedPreceding, 0)
-    return per_tick.select("method", "tick", F.sum("_p").over(w).alias("positive"),
-                           F.sum("_n").over(w).alias("negative"))
+def running_totals(per_tick: DataFrame, keys: list[str], totals: dict[str, str]) -> DataFrame:
+    """Totals up to the end of each tick: ``totals`` maps each new column to the per-tick counts that it adds up.
+
+    The sum has two levels, so that no task holds the whole time span: ticks are summed within their day, and a table
+    with one row for each day gives what all days before it add.
+    """
+    dated = per_tick.withColumn("_day", F.floor(F.unix_seconds("tick") / DAY_SECONDS))
+    earlier = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = dated.groupBy(*keys, "_day").agg(*[F.sum(c).alias(c) for c in totals.values()])
+    days = days.select(*keys, "_day", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_before{c}") for c in totals.values()])
+    today = Window.partitionBy(*keys, "_day").orderBy("tick").rowsBetween(Window.unboundedPreceding, 0)
+    return dated.join(days, [*keys, "_day"]).select(
+        *keys, "tick", *[(F.col(f"_before{c}") + F.sum(c).over(today)).alias(name) for name, c in totals.items()])
 
 
 def sentiment_trend(feed: DataFrame, tick_seconds: int = 2) -> DataFrame:
     """Running totals per method, sampled at each tick in which the method's feed had rows.
 
     Counting is a grouped sum per (method, tick); the running sum then runs
-    over the ticks of one method, whose number depends on the time span, not
-    on the number of rows.
+    over ticks, whose number depends on the time span, not on the number of rows.
+    """
+    return running_totals(tick_counts(feed, tick_seconds), ["method"], {"positive": "_p", "negative": "_n"})
+
+
+def trend_chart(per_tick: DataFrame, tick_seconds: int = 2) -> DataFrame:
+    """The running totals of all methods side by side at every tick, from the per-tick counts of ``tick_counts``.
+
+    Ticks run from the first to the last of any method without gaps; a tick without posts repeats the last totals.
+    ``label`` is the time of day in UTC as the chart's axis shows it, without leading zeros.
     """
-    return running_totals(tick_counts(feed, tick_seconds))
+    columns = {f"{m}_{name}": (m, c) for m in METHODS for name, c in (("positive", "_p"), ("negative", "_n"))}
+    counts = per_tick.groupBy("tick").agg(*[F.sum(F.when(F.col("method") == m, F.col(c)).otherwise(0)).alias(f"_{name}")
+                                            for name, (m, c) in columns.items()])
+    second = F.unix_seconds("tick")
+    span = per_tick.agg(F.min(second).alias("_first"), F.max(second).alias("_last")).filter("_first is not null")
+    # Days first, then the ticks of each day, so that a long time span is filled in many tasks.
+    days = span.select("*", F.explode(F.sequence(F.floor(F.col("_first") / DAY_SECONDS), F.floor(F.col("_last") / DAY_SECONDS))).alias("_day"))
+    step = F.lit(tick_seconds).cast("long")
+    opens = F.ceil(F.greatest("_first", F.col("_day") * DAY_SECONDS) / step) * step
+    closes = F.least("_last", (F.col("_day") + 1) * DAY_SECONDS - 1)
+    ticks = days.repartition("_day").filter(opens <= closes).select(F.explode(F.sequence(opens, closes, step)).alias("_second"))
+    ticks = ticks.select(F.timestamp_seconds("_second").alias("tick"))
+    filled = ticks.join(counts, "tick", "left").fillna(0)
+    chart = running_totals(filled, [], {name: f"_{name}" for name in columns})
+    time = [F.pmod(F.floor(F.unix_seconds("tick") / unit), F.lit(size)).cast("string") for unit, size in ((3600, 24), (60, 60), (1, 60))]
+    return chart.select("tick", F.concat_ws(":", *time).alias("label"), *columns)
 
 
 def geo_sentiment(scored: DataFrame, cell_degrees: float = 1.0) -> DataFrame:

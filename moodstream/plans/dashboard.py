@@ -53,6 +53,11 @@ def sentiment_trend(spark: SparkSession, folder: str) -> DataFrame:
     return feed.sentiment_trend(merged_feed(spark, folder))
 
 
+def trend_chart(spark: SparkSession, folder: str) -> DataFrame:
+    """Data of the trend chart: one row for every two seconds, with all methods' totals."""
+    return feed.trend_chart(feed.tick_counts(merged_feed(spark, folder)))
+
+
 def latest_per_tick(spark: SparkSession, folder: str) -> DataFrame:
     return feed.latest_per_tick(read_result_messages(spark, folder))
 

@@ -61,6 +61,31 @@ def train_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
     return fit_naive_bayes(spark, folder).table()
 
 
+def tune_naive_bayes(spark: SparkSession, folder: str, smoothings: tuple[float, ...] = (0.1, 0.5, 1.0, 2.0, 10.0), folds: int = 5,
+                     output: str | None = None) -> DataFrame:
+    """Choose the smoothing by cross-validation, and save the model of all training rows with the best one.
+
+    The corpus is counted once, per fold; the scores and the final model all come from those counts. ``output`` is the
+    folder of the model, by default a fresh one under the shared work folder.
+    """
+    stops = stop_words(spark, folder)
+    rows = read_labeled_posts(spark, folder).filter(F.col("subset") == "train").select(
+        F.pmod("tweet_id", F.lit(folds)).cast("int").alias("fold"), F.col("polarity").alias("label"), word_tokens(F.col("status"), stops).alias("tokens"))
+    path = work_path(spark, "naive-bayes-counts")
+    nb.feature_counts(rows, ["fold", "label"]).write.parquet(path)
+    counts = spark.read.parquet(path)
+    # One row per smoothing and fold.
+    found = nb.cross_validate(rows, counts, list(smoothings)).collect()
+    right = {s: sum(r["correct"] for r in found if r["smoothing"] == s) for s in smoothings}
+    best = min(smoothings, key=lambda s: (-right[s], s))
+    if found:
+        docs = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+        whole = counts.groupBy("label", "feature").agg(F.sum("count_cf").alias("count_cf"))
+        nb.save(nb.from_counts(whole, docs, smoothing=best), output or work_path(spark, "naive-bayes-model"))
+    return spark.createDataFrame([(*r, 100.0 * r["correct"] / r["rows"], r["smoothing"] == best) for r in found],
+                                 "smoothing double, fold int, rows long, correct long, accuracy double, best boolean")
+
+
 def predictions(spark: SparkSession, folder: str, model: nb.NaiveBayesModel, stops: list[str]) -> DataFrame:
     """Held-out rows as (actual, predicted, text)."""
     test = training_rows(spark, folder, "test", stops)

@@ -541,7 +541,7 @@ def stream_trend(messages: DataFrame, settings: StreamSettings, tick_seconds: in
     counts = feed.tick_counts(merged, tick_seconds)
 
     def handle(state: DataFrame, batch_id: int) -> None:
-        feed.running_totals(state).write.mode("overwrite").parquet(f"{settings.output}/trend")
+        feed.running_totals(state, ["method"], {"positive": "_p", "negative": "_n"}).write.mode("overwrite").parquet(f"{settings.output}/trend")
 
     return (counts.writeStream.queryName("stream_trend").outputMode("complete")
             .option("checkpointLocation", f"{settings.checkpoint}/stream_trend")
