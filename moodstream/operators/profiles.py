@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodstream.functions.posts import (FOLLOWER_TIERS, TIER_LABELS, epoch_floor, follower_tier,
                                         follower_tier_index, language_bucket, resolve_location)
 from moodstream.functions.text import keyword_words, term_words
-from moodstream.operators.count_windows import DEFAULT_SIZE, DEFAULT_SLIDE, count_windows, window_counts
+from moodstream.operators.count_windows import (DEFAULT_SIZE, DEFAULT_SLIDE, ROW_BITS, count_windows,
+                                                sort_into_ranges, window_counts)
 
 ARRIVAL_ORDER = ["received_at", "line_id"]
 TIER_COUNT = len(FOLLOWER_TIERS) + 1
@@ -106,12 +107,51 @@ def account_profiles(posts: DataFrame) -> DataFrame:
                     follower_tier(F.col("_l.followers")).alias("tier"), "posts", "first_seen", "last_seen"))
 
 
-def profile_updates(unique_posts: DataFrame) -> DataFrame:
-    """Per account, from posts that are unique by id: latest-state struct, posts, first and last seen."""
+def fold_copies(posts: DataFrame) -> DataFrame:
+    """One row per account and post id, from all copies of the post: latest state, first and last seen.
+
+    ``new`` is whether all copies came in one micro-batch of a stream (whose time is the same for all its rows). In
+    the changes that a batch writes, these are the posts that no batch before it had.
+    """
     latest = F.max(F.struct("created_at", "received_at", "line_id", "screen_name", "image_url", "followers"))
-    return (unique_posts.filter(F.col("user_id").isNotNull()).groupBy("user_id")
-            .agg(latest.alias("latest"), F.count(F.lit(1)).alias("posts"),
-                 F.min("created_at").alias("first_seen"), F.max("created_at").alias("last_seen")))
+    timed = posts.filter(F.col("user_id").isNotNull()).withColumn("_now", F.current_timestamp())
+    return (timed.groupBy("user_id", "id")
+            .agg(latest.alias("latest"), F.min("created_at").alias("first_seen"), F.max("created_at").alias("last_seen"),
+                 (F.min("_now") == F.max("_now")).alias("new")))
+
+
+def account_updates(folded: DataFrame) -> DataFrame:
+    """Per account, from rows of ``fold_copies``: latest-state struct, new posts, first and last seen."""
+    return folded.groupBy("user_id").agg(F.max("latest").alias("latest"), F.count_if("new").alias("posts"),
+                                         F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+
+
+def profile_updates(posts: DataFrame) -> DataFrame:
+    """The account rows of a table of posts."""
+    return account_updates(fold_copies(posts))
+
+
+def tier_versions(posts: DataFrame) -> DataFrame:
+    """Each account's follower tiers in order: a version for every run of posts with the same tier.
+
+    ``posts`` has id, user_id, created_at and followers, one row per post. Posts are sorted into ranges by account,
+    time and id, and runs are first found within a range; only these short runs are then put together per account, so
+    an account with a third of all posts is no single task's work.
+    """
+    rows = posts.select("user_id", "created_at", "id", follower_tier(F.col("followers")).alias("tier"))
+    placed = sort_into_ranges(rows, ["user_id", "created_at", "id"]).withColumn("_range", F.shiftright("_at", ROW_BITS))
+
+    def runs(table: DataFrame, keys: list[str], n: Column) -> DataFrame:
+        order = Window.partitionBy(*keys).orderBy("_at")
+        starts = (~F.col("tier").eqNullSafe(F.lag("tier").over(order)) | F.lag("_at").over(order).isNull()).cast("int")
+        marked = table.withColumn("_starts", starts).withColumn("version", F.sum("_starts").over(order).cast("int"))
+        return marked.groupBy(*keys, "version").agg(F.min("_at").alias("_at"), F.first("tier").alias("tier"),
+                                                    F.min("created_at").alias("created_at"), F.sum(n).alias("posts"))
+
+    short = runs(placed, ["user_id", "_range"], F.lit(1)).drop("version")
+    whole = runs(short, ["user_id"], F.col("posts"))
+    following = F.lead("created_at").over(Window.partitionBy("user_id").orderBy("version"))
+    return whole.select("user_id", "version", "tier", F.col("created_at").alias("valid_from"), following.alias("valid_to"), "posts")
 
 
 def merge_profiles(current: DataFrame | None, updates: DataFrame) -> DataFrame:

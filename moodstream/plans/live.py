@@ -15,7 +15,7 @@ from moodstream.operators import profiles
 from moodstream.plans import reviews, sentiment
 from moodstream.session import work_path
 from moodstream.sources.tables import read_word_vectors
-from moodstream.streaming import jobs, stored_posts
+from moodstream.streaming import account_history, jobs, stored_posts
 
 
 def replay_settings(spark: SparkSession, name: str) -> jobs.StreamSettings:
@@ -65,6 +65,13 @@ def account_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.profile_columns(jobs.read_latest_version(spark, f"{settings.output}/accounts"))
 
 
+def account_tier_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every account's follower tiers over time, kept on the replayed raw stream."""
+    settings = replay_settings(spark, "tier-history")
+    jobs.run(account_history.keep_tier_history(jobs.raw_lines_stream(spark, folder), settings), settings)
+    return account_history.read_tier_history(spark, settings)
+
+
 def honour_deletions(spark: SparkSession, folder: str) -> DataFrame:
     """The stored posts after the replayed raw stream, without those that a deletion notice names."""
     settings = replay_settings(spark, "stored-posts")
@@ -84,7 +91,7 @@ def hourly_language_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Posts per creation hour and language bucket, counted on the replayed raw stream."""
     settings = replay_settings(spark, "hourly-volume")
     jobs.run(jobs.hourly_language_volume(jobs.raw_lines_stream(spark, folder), settings), settings)
-    return jobs.read_rows(spark, f"{settings.output}/volume").select("hour", "bucket", "posts")
+    return jobs.read_hourly_volume(spark, settings)
 
 
 def relay_scored_feed(spark: SparkSession, folder: str) -> DataFrame:

@@ -393,27 +393,35 @@ def ingest_raw_lines(lines: DataFrame, settings: StreamSettings) -> StreamingQue
 
 def hourly_language_volume(lines: DataFrame, settings: StreamSettings, horizon: str | None = None
                            ) -> StreamingQuery:
-    """Posts per creation hour and bucket on the stream; late posts count in their own hour.
-
-    Redeliveries are dropped by streaming de-duplication on the post id. By
-    default it is exact: every id seen is kept as state, which grows with the
-    number of distinct posts (use a RocksDB state store on a cluster). With
-    ``horizon`` (such as "2 days") only redeliveries that arrive within that
-    time of the first copy are dropped, and the id state is bounded by it.
-    The counts are streaming state too (one row per hour and bucket), written
-    in full at each batch.
+    """First copies of posts on the stream, for counts per creation hour; late posts count in their own hour.
+
+    Redeliveries may differ and may overtake each other, so the state of each
+    post id is its first copy by arrival time, and each micro-batch writes the
+    ids whose first copy changed. ``read_hourly_volume`` counts them. The state
+    grows with the number of distinct posts (use a RocksDB state store on a
+    cluster). With ``horizon`` (such as "2 days") it is bounded: only
+    redeliveries within that time are dropped, and the copy read first stands.
     """
-    posts = parse_posts(lines, keep=["received_at"])
+    posts = parse_posts(lines, keep=["received_at"]).select("id", "received_at", "line_id", "created_at", "lang")
     if horizon is None:
-        unique = posts.dropDuplicates(["id"])
+        first, mode = parsing.first_arrivals(posts), "update"
     else:
-        unique = posts.withWatermark("received_at", horizon).dropDuplicatesWithinWatermark(["id"])
-    counts = profiles.hourly_language_volume(unique)
-    return (counts.writeStream.queryName("hourly_language_volume").outputMode("complete")
-            .option("checkpointLocation", f"{settings.checkpoint}/hourly_language_volume")
-            .foreachBatch(lambda df, batch_id: df.write.mode("overwrite").parquet(f"{settings.output}/volume"))
-            .trigger(**({"availableNow": True} if settings.available_now else {"processingTime": settings.interval}))
-            .start())
+        first, mode = posts.withWatermark("received_at", horizon).dropDuplicatesWithinWatermark(["id"]), "append"
+    return _start(first, settings, _change_writer(settings), "hourly_language_volume", mode)
+
+
+def read_hourly_volume(spark: SparkSession, settings: StreamSettings) -> DataFrame:
+    """Posts per creation hour and language bucket, from what ``hourly_language_volume`` has written."""
+    return profiles.hourly_language_volume(read_latest_changes(spark, f"{settings.output}/changes", "id"))
+
+
+def _change_writer(settings: StreamSettings) -> Callable[[DataFrame, int], None]:
+    """A handler that writes each micro-batch's changed rows into a folder of its own."""
+    def handle(changes: DataFrame, batch_id: int) -> None:
+        changes.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite") \
+            .parquet(f"{settings.output}/changes/batch={batch_id}")
+
+    return handle
 
 
 def dedupe_posts(lines: DataFrame, settings: StreamSettings) -> StreamingQuery:
@@ -424,18 +432,8 @@ def dedupe_posts(lines: DataFrame, settings: StreamSettings) -> StreamingQuery:
     redelivery in a later batch updates its id (copies) instead of adding a
     row. ``read_latest_changes`` turns the change log into the table.
     """
-    posts = parse_posts(lines, keep=["received_at"])
-    table = parsing.dedupe_posts(posts)
-
-    def handle(changes: DataFrame, batch_id: int) -> None:
-        changes.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite") \
-            .parquet(f"{settings.output}/changes/batch={batch_id}")
-
-    return (table.writeStream.queryName("dedupe_posts").outputMode("update")
-            .option("checkpointLocation", f"{settings.checkpoint}/dedupe_posts")
-            .foreachBatch(handle)
-            .trigger(**({"availableNow": True} if settings.available_now else {"processingTime": settings.interval}))
-            .start())
+    table = parsing.dedupe_posts(parse_posts(lines, keep=["received_at"]))
+    return _start(table, settings, _change_writer(settings), "dedupe_posts", "update")
 
 
 def _table_version(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
@@ -455,23 +453,23 @@ def _table_version(spark: SparkSession, root: str, batch_id: int) -> DataFrame |
 def account_profiles(lines: DataFrame, settings: StreamSettings) -> StreamingQuery:
     """Upsert one profile per account from the raw stream into a versioned account table.
 
-    Posts are de-duplicated by id as streaming state, so each post reaches
-    the table once. Each micro-batch merges its accounts into the previous
-    version and writes version ``batch_id``; a retried batch rebuilds the same
-    version from the same predecessor, and a rerun with no new input writes
-    nothing.
+    Every copy of a post may bring a newer state, but the post counts once, so
+    the copies of each post are folded in streaming state. Each micro-batch
+    merges its accounts into the previous version and writes version
+    ``batch_id``; a retried batch rebuilds the same version from the same
+    predecessor, and a rerun with no new input writes nothing.
     """
     spark = lines.sparkSession
-    unique = parse_posts(lines, keep=["received_at"]).dropDuplicates(["id"])
+    posts = profiles.fold_copies(parse_posts(lines, keep=["received_at"]))
     root = f"{settings.output}/accounts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if not _non_empty(batch):
             return
-        merged = profiles.merge_profiles(_table_version(spark, root, batch_id), profiles.profile_updates(batch))
+        merged = profiles.merge_profiles(_table_version(spark, root, batch_id), profiles.account_updates(batch))
         merged.write.mode("overwrite").parquet(f"{root}/version={batch_id}")
 
-    return _start(unique, settings, handle, "account_profiles")
+    return _start(posts, settings, handle, "account_profiles", "update")
 
 
 def read_latest_version(spark: SparkSession, root: str) -> DataFrame:
@@ -481,14 +479,18 @@ def read_latest_version(spark: SparkSession, root: str) -> DataFrame:
     return saved.filter(F.col("version") == last).drop("version")
 
 
-def read_latest_changes(spark: SparkSession, path: str, key: str) -> DataFrame:
-    """The current table from an update-mode change log: the latest written row of each key."""
-    changes = spark.read.parquet(path)
+def latest_changes(changes: DataFrame, key: str) -> DataFrame:
+    """The current rows of an update-mode change log: the latest written row of each key."""
     cols = [c for c in changes.columns if c not in (key, "batch", "batch_id")]
     latest = F.max_by(F.struct(*cols), F.col("batch_id"))
     return changes.groupBy(key).agg(latest.alias("_l")).select(key, "_l.*")
 
 
+def read_latest_changes(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """The current table of a stored change log."""
+    return latest_changes(spark.read.parquet(path), key)
+
+
 def relay_scored_feed(messages: DataFrame, settings: StreamSettings) -> StreamingQuery:
     """Decode the delimited topic per batch; quarantine rejects; relay JSON to the dashboard."""
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -33,7 +33,7 @@ class StandingCopy(StatefulProcessor):
         self.standing = handle.getValueState("standing", "arrived bigint, line_id bigint, deleted boolean")
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        known = self.standing.get() if self.standing.exists() else None
+        known = self.standing.get()  # none for a new id; each call is a round trip to the state store
         if known and known[2]:
             return
         best, deleted = None, False

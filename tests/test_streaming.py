@@ -70,7 +70,7 @@ def test_hourly_volume_on_the_stream_survives_a_restart(spark, sf0001):
             part.coalesce(1).write.mode("append").parquet(table)
         stream = jobs.raw_lines_stream(spark, folder, max_files_per_trigger=1)
         jobs.run(jobs.hourly_language_volume(stream, settings), settings)
-    streamed = jobs.read_rows(spark, f"{settings.output}/volume").select("hour", "bucket", "posts")
+    streamed = jobs.read_hourly_volume(spark, settings)
     assert rows(streamed) == rows(posts.hourly_language_volume(spark, sf0001))
 
 
