@@ -13,7 +13,8 @@ from moodstream.operators.parsing import first_arrivals
 from moodstream.operators.profiles import dense_tier_counts, with_bucket, with_tier
 from moodstream.plans.posts import parse_posts, posts
 from moodstream.session import work_path
-from moodstream.sources.files import collect_word_list, write_accuracy, write_predictions
+from moodstream.sources.files import (collect_word_list, read_labeled_csv, write_accuracy, write_labeled_csv,
+                                      write_predictions)
 from moodstream.sources.tables import read_labeled_posts, read_stop_words
 
 
@@ -30,8 +31,15 @@ def hashed_term_counts(spark: SparkSession, folder: str) -> DataFrame:
     return nb.term_rows(post_tokens(spark, folder), "tokens", ["line_id"])
 
 
+def labeled_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the labelled corpus as headerless CSV, the form it is published in, and read it back: subset, label and text."""
+    path = work_path(spark, "labeled-csv")
+    write_labeled_csv(read_labeled_posts(spark, folder), path)
+    return read_labeled_csv(spark, path).select("subset", "polarity", "status")
+
+
 def training_rows(spark: SparkSession, folder: str, subset: str, stops: list[str]) -> DataFrame:
-    labeled = read_labeled_posts(spark, folder).filter(F.col("subset") == subset)
+    labeled = labeled_csv(spark, folder).filter(F.col("subset") == subset)
     return labeled.select(F.col("polarity").alias("label"), F.col("status"),
                           word_tokens(F.col("status"), stops).alias("tokens"))
 

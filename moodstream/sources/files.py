@@ -24,19 +24,26 @@ REVIEW_PATH = r"(?:^|/)reviews/(train|test)/(pos|neg)/([^/]+)\.txt$"
 STOP_WORDS_LIMIT = 100_000
 
 
+# A null is nothing between two commas and an empty text is two quotes. Every
+# other character of a text, white space and line breaks included, is kept.
+LABELED_CSV_OPTIONS = {"header": "false", "quote": '"', "escape": '"', "multiLine": "true", "lineSep": "\n",
+                       "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8"}
+# What the reader takes an absent value for, before it turns it into a null. It
+# also does so with a text like this, so it is a code point that no text may hold.
+ABSENT = "\uffff"
+
+
 def read_labeled_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Headerless quoted CSV of (polarity, id, date, query, user, status); doubled quotes escape."""
-    return (spark.read.schema(LABELED_CSV_SCHEMA)
-            .option("header", "false").option("quote", '"').option("escape", '"')
-            .option("multiLine", "true").option("mode", "PERMISSIVE")
-            .csv(path))
+    """Headerless quoted CSV of (polarity, id, date, query, user, status), and the subset of files in ``subset=`` folders."""
+    return spark.read.schema(LABELED_CSV_SCHEMA).options(**LABELED_CSV_OPTIONS, nullValue=ABSENT, emptyValue="").csv(path)
 
 
 def write_labeled_csv(df: DataFrame, path: str) -> None:
-    (df.select(*[f.name for f in LABELED_CSV_SCHEMA.fields]).write.mode("overwrite")
-     .option("header", "false").option("quote", '"').option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-     .csv(path))
+    """Write labelled posts as headerless CSV; with a column ``subset``, each subset gets a folder of its own."""
+    names = [f.name for f in LABELED_CSV_SCHEMA.fields]
+    subset = [c for c in df.columns if c == "subset"]
+    writer = df.select(*names, *subset).write.mode("overwrite").options(**LABELED_CSV_OPTIONS, nullValue="", emptyValue='""')
+    (writer.partitionBy(*subset) if subset else writer).csv(path)
 
 
 def review_documents(files: DataFrame, path_col: str = "path", text_col: str = "text") -> DataFrame:
