@@ -12,7 +12,7 @@ from moodstream.operators import sentences
 from moodstream.operators.parsing import first_arrivals
 from moodstream.operators.profiles import dense_tier_counts, with_bucket, with_tier
 from moodstream.plans.posts import parse_posts, posts
-from moodstream.session import work_path
+from moodstream.session import checkpoint_root, work_path
 from moodstream.sources.files import (collect_word_list, read_labeled_csv, write_accuracy, write_labeled_csv,
                                       write_predictions)
 from moodstream.sources.tables import read_labeled_posts, read_stop_words
@@ -112,16 +112,16 @@ def heldout_predictions(spark: SparkSession, folder: str) -> DataFrame:
 def validate_naive_bayes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Predict the held-out rows and append them as gzip tab-separated text under ``output``.
 
-    ``output`` defaults to a fresh folder under the shared work folder.
+    ``output`` is by default one folder under the shared work folder, to which every run adds its files.
     """
     rows = heldout_predictions(spark, folder)
-    write_predictions(rows, output or work_path(spark, "naive-bayes-predictions"))
+    write_predictions(rows, output or f"{checkpoint_root(spark)}/naive-bayes-predictions")
     return rows
 
 
 def naive_bayes_accuracy(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Held-out accuracy, written over the one stored figure (stamped with the run time) and read back."""
-    path = output or work_path(spark, "naive-bayes-accuracy")
+    path = output or f"{checkpoint_root(spark)}/naive-bayes-accuracy"
     write_accuracy(nb.accuracy(heldout_predictions(spark, folder)), path)
     return spark.read.parquet(path).select("rows", "correct", "accuracy")
 
