@@ -1,17 +1,19 @@
 """k-means and bisecting k-means on 2-D points, run as Spark jobs.
 
 Starting centroids come from ``pyspark.ml``'s k-means|| (distributed). Lloyd
-iterations then run as DataFrame jobs until the centroids stop moving, so
+iterations then run as DataFrame jobs until no point changes its centroid, so
 the returned assignment is a fixed point: every centroid is the mean of its
 points and every point sits with a nearest centroid. Each iteration is one
 pass with a grouped mean over k groups; only the k centroids reach the
-driver. The points are checkpointed once, so iterations never recompute the
-job that produced them.
+driver. Bisecting tries the splits of all clusters in the same passes. The
+points are checkpointed once, so iterations never recompute the job that
+produced them.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
@@ -23,8 +25,7 @@ from moodstream.session import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
 
-MAX_ITERATIONS = 100
-TOLERANCE = 1e-12
+Point = tuple[float, float]
 
 
 def _materialized(df: DataFrame) -> DataFrame:
@@ -46,38 +47,53 @@ def _nearest(x: Column, y: Column, centroids: list[tuple[float, float]]) -> Colu
     return expr
 
 
+def _nearest_own(centroids: dict[int, list[Point]]) -> Column:
+    """Index of the nearest among the centroids of the point's own cluster."""
+    expr = F.lit(None).cast("int")
+    for cluster, own in centroids.items():
+        expr = F.when(F.col("cluster") == cluster, _nearest(F.col("x"), F.col("y"), own)).otherwise(expr)
+    return expr
+
+
+def _distance(centroids: dict[int, list[Point]]) -> Column:
+    """Squared distance to the nearest among the centroids of the point's own cluster."""
+    expr = F.lit(None).cast("double")
+    for cluster, own in centroids.items():
+        each = [(F.col("x") - cx) ** 2 + (F.col("y") - cy) ** 2 for cx, cy in own]
+        expr = F.when(F.col("cluster") == cluster, F.least(*each) if len(each) > 1 else each[0]).otherwise(expr)
+    return expr
+
+
 def _initial_centroids(points: DataFrame, k: int, seed: int) -> list[tuple[float, float]]:
     features = VectorAssembler(inputCols=["x", "y"], outputCol="_features").transform(points)
     model = KMeans(k=k, seed=seed, featuresCol="_features", maxIter=20).fit(features)
     return [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
 
 
-def lloyd(points: DataFrame, centroids: list[tuple[float, float]], max_iter: int = MAX_ITERATIONS,
-          tol: float = TOLERANCE) -> list[tuple[float, float]]:
-    """Iterate assignment and mean until no centroid moves by more than ``tol``.
+def lloyd(points: DataFrame, centroids: dict[int, list[Point]]) -> dict[int, list[Point]]:
+    """Iterate assignment and mean until no point changes its centroid.
 
-    A centroid left without points is moved onto the point farthest from its
-    nearest centroid, so all k clusters stay non-empty.
+    Points (cluster, x, y) only meet the centroids of their own cluster, and all clusters advance in the same pass.
+    Each change lowers the total error, so this ends. Only rounding can bring centroids back that were there before:
+    then the points in question are as near to one as to the other, and the assignment is a fixed point as well.
+    A centroid left without points is moved onto the point of its cluster that is farthest from all of them.
     """
-    k = len(centroids)
-    for _ in range(max_iter):
-        assigned = points.withColumn("_c", _nearest(F.col("x"), F.col("y"), centroids))
-        means = {r["_c"]: (r["mx"], r["my"]) for r in
-                 assigned.groupBy("_c").agg(F.avg("x").alias("mx"), F.avg("y").alias("my")).collect()}
-        new = []
-        for i in range(k):
-            if i in means:
-                new.append((float(means[i][0]), float(means[i][1])))
-            else:
-                far = (assigned.withColumn("_d", F.least(*[(F.col("x") - cx) ** 2 + (F.col("y") - cy) ** 2
-                                                            for cx, cy in centroids]) if k > 1 else F.lit(0.0))
-                       .orderBy(F.desc("_d")).select("x", "y").first())
-                new.append((float(far[0]), float(far[1])))
-        shift = max(abs(a - c) + abs(b - d) for (a, b), (c, d) in zip(new, centroids))
-        centroids = new
-        if shift <= tol and len(means) == k:
-            break
-    return centroids
+    before, seen = None, set()
+    while True:
+        moved = F.lit(1) if before is None else F.when(_nearest_own(before) != _nearest_own(centroids), 1).otherwise(0)
+        found = (points.withColumn("_c", _nearest_own(centroids)).groupBy("cluster", "_c")
+                 .agg(F.avg("x").alias("mx"), F.avg("y").alias("my"), F.max(moved).alias("moved"),
+                      F.max(F.struct(_distance(centroids).alias("d"), "x", "y")).alias("far")).collect())
+        means = {(r["cluster"], r["_c"]): (float(r["mx"]), float(r["my"])) for r in found}
+        full = len(means) == sum(map(len, centroids.values()))
+        state = tuple(c for own in centroids.values() for c in own)
+        if full and (state in seen or not any(r["moved"] for r in found)):
+            return centroids
+        seen.add(state)
+        far = {cluster: max(r["far"] for r in found if r["cluster"] == cluster) for cluster in {r["cluster"] for r in found}}
+        before = centroids
+        centroids = {cluster: [means.get((cluster, i), (far[cluster]["x"], far[cluster]["y"])) for i in range(len(own))]
+                     for cluster, own in centroids.items()}
 
 
 def assign(points: DataFrame, centroids: list[tuple[float, float]], id_col: str,
@@ -107,7 +123,7 @@ def kmeans(points: DataFrame, k: int, id_col: str = "point_id", seed: int = 1,
     if len(distinct) <= k:
         centroids = [(float(r[0]), float(r[1])) for r in sorted(distinct, key=lambda r: (r[0], r[1]))]
     else:
-        centroids = lloyd(pts, _initial_centroids(pts, k, seed))
+        centroids = lloyd(pts.withColumn("cluster", F.lit(0)), {0: _initial_centroids(pts, k, seed)})[0]
     if not centroids:
         return pts.select(id_col, F.lit(None).cast("int").alias(names[0]),
                           F.lit(None).cast("double").alias(names[1]), F.lit(None).cast("double").alias(names[2]))
@@ -115,11 +131,31 @@ def kmeans(points: DataFrame, k: int, id_col: str = "point_id", seed: int = 1,
     return assign(pts, centroids, id_col, names)
 
 
-def bisecting_kmeans(points: DataFrame, k: int, id_col: str = "point_id", seed: int = 1,
-                     step_by_step: bool = False) -> DataFrame:
+def best_splits(points: DataFrame, centers: dict[int, Point]) -> dict[int, tuple[float, list[Point]]]:
+    """For each of these clusters, by how much its split in two lowers the squared error, and the two centroids.
+
+    A cluster is first cut across the direction in which it is widest. Clusters whose points are all equal have no split.
+    """
+    own = points.where(F.col("cluster").isin(list(centers)))
+    starts = {}
+    for r in own.groupBy("cluster").agg(F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy"), F.covar_pop("x", "y").alias("xy")).collect():
+        angle = math.atan2(2 * r["xy"], r["vx"] - r["vy"]) / 2
+        width = math.sqrt((r["vx"] + r["vy"]) / 2 + math.hypot((r["vx"] - r["vy"]) / 2, r["xy"]))
+        if width > 0:
+            (cx, cy), dx, dy = centers[r["cluster"]], width * math.cos(angle), width * math.sin(angle)
+            starts[r["cluster"]] = [(cx - dx, cy - dy), (cx + dx, cy + dy)]
+    if not starts:
+        return {}
+    own = own.where(F.col("cluster").isin(list(starts)))
+    pairs = lloyd(own, starts)
+    gain = F.sum(_distance({c: [centers[c]] for c in pairs}) - _distance(pairs)).alias("gain")
+    return {r["cluster"]: (r["gain"], pairs[r["cluster"]]) for r in own.groupBy("cluster").agg(gain).collect()}
+
+
+def bisecting_kmeans(points: DataFrame, k: int, id_col: str = "point_id", step_by_step: bool = False) -> DataFrame:
     """Divisive clustering: split the cluster whose 2-way split lowers total error most.
 
-    Returns (point_id, cluster, cx, cy) for the final k clusters, or with
+    Returns (point_id, cluster, cx, cy) for the final k clusters (fewer if there are fewer distinct points), or with
     ``step_by_step`` one such row set per step (column ``step``, 1 = one cluster).
     Each cluster's best split is computed once and reused in later steps.
     """
@@ -128,25 +164,17 @@ def bisecting_kmeans(points: DataFrame, k: int, id_col: str = "point_id", seed:
                         .withColumn("cluster", F.lit(0)))
     mean = pts.agg(F.avg("x"), F.avg("y")).first()
     if mean[0] is None:
-        return pts.withColumn("cx", F.lit(None).cast("double")).withColumn("cy", F.lit(None).cast("double"))
+        return pts.select(id_col, "cluster", F.lit(None).cast("double").alias("cx"), F.lit(None).cast("double").alias("cy"),
+                          *([F.lit(1).alias("step")] if step_by_step else []))
     centers = {0: (float(mean[0]), float(mean[1]))}
-    splits: dict[int, tuple[float, list[tuple[float, float]]] | None] = {}
     steps = [_with_centers(pts, centers, id_col).withColumn("step", F.lit(1))]
+    splits, untried = {}, [0]
     while len(centers) < k:
-        for c in centers:
-            if c not in splits:
-                subset = pts.filter(F.col("cluster") == c)
-                if subset.select("x", "y").distinct().limit(2).count() < 2:
-                    splits[c] = None
-                    continue
-                pair = lloyd(subset, _initial_centroids(subset, 2, seed))
-                gain = squared_error(subset, [centers[c]]) - squared_error(subset, pair)
-                splits[c] = (gain, pair)
-        candidates = {c: s for c, s in splits.items() if s is not None and c in centers}
-        if not candidates:
+        splits |= best_splits(pts, {c: centers[c] for c in untried})
+        if not splits:
             break
-        best = max(candidates, key=lambda c: (candidates[c][0], -c))
-        _, pair = candidates.pop(best)
+        best = max(splits, key=lambda c: (splits[c][0], -c))
+        _, pair = splits.pop(best)
         new_id = max(centers) + 1
         side = _nearest(F.col("x"), F.col("y"), pair)
         previous = pts
@@ -155,7 +183,7 @@ def bisecting_kmeans(points: DataFrame, k: int, id_col: str = "point_id", seed:
         if not step_by_step:
             previous.unpersist()
         centers[best], centers[new_id] = pair[0], pair[1]
-        del splits[best]
+        untried = [best, new_id]
         if step_by_step:
             steps.append(_with_centers(pts, centers, id_col).withColumn("step", F.lit(len(centers))))
     if step_by_step:

@@ -166,3 +166,24 @@ def test_naive_bayes_model_round_trip_predicts_the_same(spark, sf0001, tmp_dir):
     after = sentiment.naive_bayes_roundtrip(spark, sf0001, f"{tmp_dir}/nb")
     assert before.count() > 0
     assert Counter(map(tuple, before.collect())) == Counter(map(tuple, after.collect()))
+
+
+def test_bisecting_splits_the_widest_cluster_first(spark):
+    # Two far pairs of points; the right pair lies wider apart, so it is split before the left one.
+    df = spark.createDataFrame([(1, 0.0, 0.0), (2, 0.0, 1.0), (3, 100.0, 0.0), (4, 100.0, 6.0), (5, 100.0, 6.0)],
+                               "point_id int, x double, y double")
+    steps: dict[int, dict[int, set]] = {}
+    for r in clustering.bisecting_kmeans(df, 9, step_by_step=True).collect():
+        steps.setdefault(r.step, {}).setdefault(r.cluster, set()).add(r.point_id)
+    groups = {step: sorted(map(sorted, found.values())) for step, found in steps.items()}
+    assert groups == {1: [[1, 2, 3, 4, 5]], 2: [[1, 2], [3, 4, 5]], 3: [[1, 2], [3], [4, 5]], 4: [[1], [2], [3], [4, 5]]}
+
+
+def test_kmeans_ends_where_no_point_changes_sides(spark):
+    df = spark.range(3000).selectExpr("id AS point_id", "cast(id % 997 AS double) AS x", "cast(id * 7 % 31 AS double) AS y")
+    rows = df.join(clustering.kmeans(df, 7), "point_id").collect()
+    centers = {(r.cx, r.cy) for r in rows}
+    assert len(centers) == 7
+    for r in rows:
+        near = min((r.x - a)**2 + (r.y - b)**2 for a, b in centers)
+        assert (r.x - r.cx)**2 + (r.y - r.cy)**2 <= near + 1e-9

@@ -125,3 +125,14 @@ def test_heldout_outputs_are_written(spark, sf0001, tmp_dir):
     saved = spark.read.parquet(f"{tmp_dir}/accuracy").collect()
     assert len(saved) == 1 and saved[0].run_at is not None
     assert tuple(figure.first()) == (saved[0].rows, saved[0].correct, saved[0].accuracy)
+
+
+def test_scoring_shuffles_nothing_and_takes_any_row(spark):
+    rows = spark.createDataFrame([(0, ["bad", "bad"]), (4, ["good"]), (4, ["good", "fine"])], "label int, tokens array<string>")
+    model = nb.train(rows)
+    docs = spark.createDataFrame([(1, ["good"]), (2, ["bad", None]), (3, []), (4, None), (5, ["bad", "bad", "good"])],
+                                 "id int, tokens array<string>")
+    scored = nb.predict(model, docs)
+    assert {r.id: r.predicted for r in scored.collect()} == {1: 4, 2: 0, 3: 4, 4: 4, 5: 0}
+    assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
+    assert nb.predict(model, docs.limit(0)).count() == 0
