@@ -27,6 +27,7 @@ from moodstream.llm.text_hashing import LOWER, SHINGLE_FACTORS, SHINGLE_WORDS, m
 #: Documents whose features the scorer is trained on, at most about this many.
 SAMPLE_DOCUMENTS = 5_000
 #: Bytes of text in that sample, at most about this many; only documents of over 4,000 bytes on average reach it.
+#: The driver needs about 15 bytes for each of them.
 SAMPLE_BYTES = 20_000_000
 PASSAGE = 512
 BLOCK_BYTES = 1 << 20
@@ -47,6 +48,8 @@ YES, NO = 1, 0
 
 #: Features of some passages: the number of the first, the count of features of each, and the feature numbers.
 Block = tuple[int, np.ndarray, np.ndarray]
+#: Some of these features: the slice of their passages, the feature numbers, and the passage of each within the slice.
+Picked = tuple[slice, np.ndarray, np.ndarray]
 
 _UPPER, _LETTER, _SYMBOL = (np.zeros(256, np.int64) for _ in range(3))
 _UPPER[65:91] = _LETTER[65:91] = _LETTER[97:123] = 1
@@ -174,27 +177,42 @@ def train_weights(blocks: list[Block], targets: np.ndarray, used: np.ndarray, ro
         faulty += np.bincount(numbers, np.repeat(used[own] * targets[own], counts), len(weights))
     expected = totals * share
     telling = faulty - expected > TELLING * np.sqrt(expected * (1 - share) + 1)
-    numbers, owners = pick(blocks, telling, used)
-    squares, offset_squares = np.full(len(weights), 1e-8), 1e-8
+    picked = pick(blocks, telling, used)
+    found, squares, offset_squares = np.zeros(np.count_nonzero(telling)), np.full(np.count_nonzero(telling), 1e-8), 1e-8
     for _ in range(rounds):
-        score = np.bincount(owners, weights[numbers], len(used)) + offset
-        error = np.where(used, 1 / (1 + np.exp(-np.clip(score, -50, 50))) - targets, 0)
-        slope = (np.bincount(numbers, error[owners], len(weights)) + penalty * weights) / n
+        error = np.where(used, 1 / (1 + np.exp(-np.clip(add_up(picked, found, len(used)) + offset, -50, 50))) - targets, 0)
+        slope = penalty * found
+        for own, numbers, owners in picked:
+            slope += np.bincount(numbers, error[own][owners], len(found))
+        slope /= n
         squares += slope**2
-        weights = np.maximum(weights - STEP * slope / np.sqrt(squares), 0)
+        found = np.maximum(found - STEP * slope / np.sqrt(squares), 0)
         offset_squares += (error.sum() / n)**2
         offset -= STEP * error.sum() / n / np.sqrt(offset_squares)
+    weights[telling] = found
     return weights
 
 
-def pick(blocks: list[Block], telling: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The telling features of the passages in use, and the passage of each."""
-    found = []
+def pick(blocks: list[Block], telling: np.ndarray, used: np.ndarray) -> list[Picked]:
+    """The telling features of the passages in use, numbered among the telling ones.
+
+    They stay in blocks, at six bytes a feature: arrays over the whole sample would take many times its memory.
+    """
+    index, found = np.cumsum(telling, dtype=np.int32) - 1, []
     for first, counts, numbers in blocks:
-        owners = np.repeat(np.arange(first, first + len(counts)), counts)
-        kept = telling[numbers] & used[owners]
-        found.append((numbers[kept], owners[kept]))
-    return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+        own = slice(first, first + len(counts))
+        owners = np.repeat(np.arange(len(counts), dtype=np.int16), counts)
+        kept = telling[numbers] & used[own][owners]
+        found.append((own, index[numbers[kept]], owners[kept]))
+    return found
+
+
+def add_up(picked: list[Picked], weights: np.ndarray, passages: int) -> np.ndarray:
+    """The sum of each passage's weights."""
+    score = np.zeros(passages)
+    for own, numbers, owners in picked:
+        score[own] = np.bincount(owners, weights[numbers], own.stop - own.start)
+    return score
 
 
 def sample_features(texts: pa.Array) -> tuple[list[Block], np.ndarray]:
@@ -223,8 +241,7 @@ def train_scorer(blocks: list[Block], owners: np.ndarray, targets: np.ndarray) -
     everything = used = np.ones(len(owners), bool)
     for _ in range(CHOICES):
         weights = train_weights(blocks, targets[owners], used)
-        numbers, passage = pick(blocks, weights > 0, everything)
-        score = np.bincount(passage, weights[numbers], len(owners))
+        score = add_up(pick(blocks, weights > 0, everything), weights[weights > 0], len(owners))
         order = np.lexsort((score, owners))
         worst = order[np.append(np.diff(owners[order]) > 0, True)]
         used = targets[owners] < 0.5
@@ -259,11 +276,12 @@ def _statistics(column: Column) -> Column:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                sample_documents: int = SAMPLE_DOCUMENTS) -> QualityModel:
+                sample_documents: int = SAMPLE_DOCUMENTS, sample_bytes: int = SAMPLE_BYTES) -> QualityModel:
     """Fit on documents and the reviewers' labels (doc_id, quality 0/1, toxic 0/1), which may be missing or null.
 
     All documents take part in estimating the labellers' accuracy; only counts of vote patterns reach the driver. The
-    scorer is trained on about `sample_documents` of them, chosen by a hash of the text: reviewed ones first, then others.
+    scorer is trained on about `sample_documents` of them, with about `sample_bytes` of text at most. They are chosen by a
+    hash of the text: reviewed ones first, then others.
     """
     reviews = labels.groupBy(F.col(doc_id).alias("_id")).agg(F.min("quality").alias("_quality"), F.max("toxic").alias("_toxic"))
     reviewed = {"junk": 1 - F.col("_quality"), "toxic": F.col("_toxic")}
@@ -291,7 +309,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text
         posteriors[fault] = dict(zip(counts, found.tolist(), strict=True))
 
     # Documents that reviewers have seen are worth most; others fill the sample up, with the labellers' verdict.
-    shares, documents, size = [], sample_documents, SAMPLE_BYTES
+    shares, documents, size = [], sample_documents, sample_bytes
     for seen in (True, False):
         own = [r for r in patterns if seen == (r["junk"][0] >= 0 or r["toxic"][0] >= 0)]
         total, length = sum(r["texts"] for r in own), sum(r["bytes"] for r in own)
@@ -305,9 +323,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text
     chosen = chosen.withColumn("_s", _statistics(F.col("_text")))
 
     sample = (chosen.select("_text", *[v.alias(fault) for fault, v in votes.items()]).where("_text != ''")
-              .groupBy("_text").agg(*[F.max(fault).alias(fault) for fault in LABELLERS]).orderBy(F.xxhash64("_text"), "_text").collect())
-    blocks, owners = sample_features(pa.array([r["_text"] for r in sample], pa.large_string()))
-    return QualityModel({fault: train_scorer(blocks, owners, np.array([posteriors[fault].get(tuple(r[fault]), 0.0) for r in sample]))
+              .groupBy("_text").agg(*[F.max(fault).alias(fault) for fault in LABELLERS]).orderBy(F.xxhash64("_text"), "_text").toArrow())
+    votes_cast = {fault: [tuple(v) for v in sample[fault].to_pylist()] for fault in LABELLERS}
+    texts = sample["_text"]
+    del sample
+    blocks, owners = sample_features(texts)
+    del texts
+    return QualityModel({fault: train_scorer(blocks, owners, np.array([posteriors[fault].get(v, 0.0) for v in votes_cast[fault]]))
                          for fault in LABELLERS})
 
 
