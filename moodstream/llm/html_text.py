@@ -6,25 +6,28 @@ Points are discounted by the share of text that stands in links. The container
 with the most points wins, and siblings that hold prose of their own are kept
 with it. Parts that never belong to an article (menus, site headers and footers,
 sidebars, notices, adverts, forms, scripts, reader comments) are left out
-wherever they stand. Where only a class or id says so, an element that holds most
-of the page's prose is kept all the same. Sections that stand apart are joined
-under their common ancestor.
+wherever they stand. Where only a class or id says so, an element that holds the
+page's article, or most of its prose, is kept all the same. Sections that stand apart
+are joined under their common ancestor. Reading takes time in proportion to the page,
+however broken its markup is.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Quotes count only after an equals sign, and only if they are closed. In a page that ends with ">", every tag that
+#: begins is thus also read to an end, so that no part is searched for it again and again.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|title|select)\b[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*+)(?P<attrs>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
-    r"|<(?P<end2>/?)(?P<name2>[a-z][^\s/>]*+)(?P<attrs2>[^>]*+)>"
+    r"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|title|select)\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)"
+    r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*+)(?P<attrs>(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>"
     r"|<[!?/][^>]*+>", re.I | re.S)
 ATTRIBUTE = re.compile(r"\b(class|id|role|style|hidden|aria-hidden)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -42,24 +45,31 @@ AROUND = frozenset("""ad ads advert adverts advertisement advertising advertisem
  comment comments consent cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice
  notices pagination pager popup promo promoted promotion related recommended replies respond rail search share sharing
  sidebar signup social sponsor sponsored subscribe toolbar widget widgets complementary contentinfo alert""".split())
+#: Those among them that mark what readers wrote and links to other pages, which may be articles of their own.
+NOT_THE_ARTICLE = frozenset("comment comments disqus recommended related replies respond".split())
 #: Elements whose start tag ends an open paragraph.
 ENDS_P = BLOCK - {"br", "body", "html", "caption", "tbody", "td", "tfoot", "th", "thead", "tr"}
 #: Start tags that end an open element of the same group.
-SAME_LEVEL = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"),
-              "option": ("option",)}
-LISTS = frozenset("ul ol dl table menu".split())
+SAME_LEVEL = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th")}
 SIBLING_SHARE = 0.2
 
 
 class Node:
-    """An element: its parent, whether it is left out, and if only by its name; its points, and its text and link lengths."""
+    """An element: its parent, whether it is left out, and if only by its name; its points, and its text and link lengths.
 
-    __slots__ = ("kind", "parent", "out", "points", "chars", "linked", "children", "named")
+    `block` is the innermost block that holds it, itself included, `inside` says whether an article does, and `inline`
+    counts the elements that are open in a block, by kind, up to the next block.
+    """
+
+    __slots__ = ("kind", "parent", "out", "points", "chars", "linked", "children", "names", "block", "inside", "inline")
 
-    def __init__(self, kind: str, parent: Node | None, out: bool, named: bool = False):
-        self.kind, self.parent, self.out, self.named = kind, parent, out, named
+    def __init__(self, kind: str, parent: Node | None, out: bool = False, names: frozenset[str] = frozenset()):
+        self.kind, self.parent, self.out, self.names = kind, parent, out, names
         self.points = self.chars = self.linked = 0
         self.children: list[Node | str | None] = []
+        self.block: Node = self if parent is None or kind in BLOCK else parent.block
+        self.inside = kind in ("article", "main") or parent is not None and parent.inside
+        self.inline: Counter[str] = Counter()
 
 
 def is_hidden(kind: str, attrs: str, inside_article: bool) -> bool:
@@ -77,63 +87,60 @@ def is_hidden(kind: str, attrs: str, inside_article: bool) -> bool:
     return False
 
 
-def is_around(kind: str, attrs: str) -> bool:
-    """Whether a class, id or role says that an element is a part around the article."""
-    if "=" not in attrs and "hidden" not in attrs or kind in ("html", "body", "article", "main") and "comment" not in attrs.lower():
-        return False
-    for name, *values in ATTRIBUTE.findall(attrs):
-        if name.lower() in ("class", "id", "role") and any(part.lower() in AROUND for part in NAME_PARTS.findall("".join(values))):
-            return True
-    return False
+def names_around(kind: str, attrs: str) -> frozenset[str]:
+    """The words in a class, id or role by which an element is a part around the article."""
+    if "=" not in attrs or kind in ("html", "body", "article", "main") and "comment" not in attrs.lower():
+        return frozenset()
+    return frozenset(part.lower() for name, *values in ATTRIBUTE.findall(attrs) if name.lower() in ("class", "id", "role")
+                     for part in NAME_PARTS.findall("".join(values))) & AROUND
 
 
 def parse(html: str) -> Node:
     """The tree of a page. Texts are strings among the children; None stands for the edge of a block."""
-    root = node = Node("", None, False)
+    root = node = Node("", None)
+    blocks: Counter[str] = Counter()  # open ones, by kind
     at = 0
-    for tag in MARKUP.finditer(html):
+
+    def leave(last: Node) -> Node:
+        """Close the open elements up to this one; each is closed once, so this takes no longer than opening them."""
+        up = node
+        while True:
+            (blocks if up.kind in BLOCK else up.block.inline)[up.kind] -= 1
+            if up is last:
+                return up.parent
+            up = up.parent
+
+    for tag in MARKUP.finditer(html + ">"):
         if tag.start() > at:
             node.children.append(html[at:tag.start()])
         at = tag.end()
-        kind = tag["name"] or tag["name2"]
-        if not kind:
+        if not tag["name"]:
             continue
-        kind = kind.lower()
+        kind, attrs = tag["name"].lower(), tag["attrs"]
         if kind in BLOCK:
             node.children.append(None)
-        if tag["end"] or tag["end2"]:
-            up: Node | None = node
-            while up is not None and up.kind != kind:
-                if kind not in BLOCK and up.kind in BLOCK:
-                    up = None
-                    break
-                up = up.parent
-            if up is not None and up.parent is not None:
-                node = up.parent
+        if tag["end"]:
+            if (blocks if kind in BLOCK else node.block.inline)[kind] > 0:
+                up = node
+                while up.kind != kind:
+                    up = up.parent
+                node = leave(up)
                 if kind in BLOCK:
                     node.children.append(None)
             continue
         if kind in VOID:
             continue
-        if node.kind == "head" and node.parent is not None:  # only page data stands in a head; anything else ends it
-            node = node.parent
-        closes = SAME_LEVEL.get(kind, ()) + (("p",) if kind in ENDS_P else ())
-        if closes:
-            up = node
-            while up.parent is not None and up.kind not in closes and up.kind not in LISTS and (up.kind not in BLOCK):
-                up = up.parent
-            if up.kind in closes and up.parent is not None:
-                node = up.parent
-        attrs = tag["attrs"] or tag["attrs2"] or ""
-        inside = False
-        if kind == "header":
-            up = node
-            while up is not None and not inside:
-                inside, up = up.kind in ("article", "main"), up.parent
-        child = Node(kind, node, node.out or is_hidden(kind, attrs, inside))
-        child.named = not child.out and is_around(kind, attrs)
+        if node.kind == "head":  # only page data stands in a head; anything else ends it
+            node = leave(node)
+        if node.block.kind in SAME_LEVEL.get(kind, ()) or node.block.kind == "p" and kind in ENDS_P:
+            node = leave(node.block)
+        hidden = is_hidden(kind, attrs, node.inside)
+        child = Node(kind, node, node.out or hidden)
+        if not child.out:
+            child.names = names_around(kind, attrs)
         node.children.append(child)
         if not attrs.endswith("/") or kind in BLOCK:
+            (blocks if kind in BLOCK else node.block.inline)[kind] += 1
             node = child
     if at < len(html):
         node.children.append(html[at:])
@@ -151,23 +158,38 @@ def walk(root: Node):
 
 
 def leave_out_named(root: Node) -> None:
-    """Leave out the elements that are named as parts around the article, but not those that hold most of the prose."""
+    """Leave out the elements that are named as parts around the article, but not those that hold it.
+
+    The article is the longest <article> or <main> that isn't a reader's comment or a link to another page. On a page
+    without one, a named element stays if it holds most of the prose.
+    """
     nodes = list(walk(root))
-    if not any(n.named for n in nodes):
+    if not any(n.names for n in nodes):
         return
-    prose, around, articles = ({id(n): 0 for n in nodes} for _ in range(3))  # all prose, that in named elements, articles not in one
+    prose, around = {id(n): 0 for n in nodes}, {id(n): 0 for n in nodes}  # all prose, and that in named elements
     for node in reversed(nodes):
         own = 0 if node.kind == "a" else sum(len(c.strip()) for c in node.children if isinstance(c, str))
         below = [id(c) for c in node.children if isinstance(c, Node) and not c.out]
         prose[id(node)] = own + (0 if node.kind == "a" else sum(prose[c] for c in below))
-        around[id(node)] = prose[id(node)] if node.named else sum(around[c] for c in below)
-        articles[id(node)] = 0 if node.named else (node.kind in ("article", "main")) + sum(articles[c] for c in below)
+        around[id(node)] = prose[id(node)] if node.names else sum(around[c] for c in below)
     plain = prose[id(root)] - around[id(root)]
+    others: set[int] = set()
+    for node in nodes:
+        if node.names & NOT_THE_ARTICLE or node.parent is not None and id(node.parent) in others:
+            others.add(id(node))
+    holders: set[int] = set()
+    for kind in ("article", "main"):
+        found = [n for n in nodes if n.kind == kind and not n.names]
+        # A wrapper may be named after the comments that it holds besides the article.
+        up = max([n for n in found if id(n) not in others] or found, key=lambda n: prose[id(n)], default=None)
+        while up is not None:
+            holders.add(id(up))
+            up = up.parent
     for node in nodes:
         if node.parent is not None and node.parent.out:
             node.out = True
-        elif node.named:
-            node.out = articles[id(root)] > 0 or 2 * prose[id(node)] <= prose[id(root)] or 4 * plain >= prose[id(node)]
+        elif node.names and id(node) not in holders:
+            node.out = bool(holders) or 2 * prose[id(node)] <= prose[id(root)] or 4 * plain >= prose[id(node)]
 
 
 def score(root: Node) -> list[Node]:
