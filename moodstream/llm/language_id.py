@@ -11,8 +11,6 @@ language, taken from a bounded sample in a fixed, content-based order.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,7 +22,6 @@ SAMPLE_TEXTS = 400
 BLOCK_BYTES = 8192
 MARGIN = 0.02
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 HASH_RANGE = 1 << 40
 #: ASCII digits, marks and white space become blanks; they say nothing about the language.
 LETTERS_ONLY = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
@@ -39,24 +36,27 @@ def fit_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lang"
     """One dictionary per language from rows with a text and a language.
 
     Distinct texts are ranked by a hash of their content and about `sample_texts` of each language are read,
-    each giving an equal share of the dictionary. That bounds what reaches the driver; repeated texts count once.
+    each giving an equal share of the dictionary: a piece that starts at a hashed position, so that openings which many
+    texts share don't fill it. That bounds what reaches the driver; repeated texts count once.
     """
     rows = labelled.select(F.col(text).cast("string").alias("text"), F.col(lang).cast("string").alias("lang"))
     rows = rows.where("text is not null and lang is not null")
     counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not counts:
         return {}
-    share = dictionary_bytes // max(sample_texts // 4, 1)
+    shares = {name: dictionary_bytes // max(min(sample_texts, n), 1) for name, n in counts.items()}
+    share = F.coalesce(*[F.when(F.col("lang") == name, F.lit(size)) for name, size in shares.items()])
+    start = F.pmod(F.xxhash64(F.lit(1), "text"), F.greatest(F.length("text") - share, F.lit(0)) + 1).cast("int") + 1
     limit = F.coalesce(*[F.when(F.col("lang") == name, F.lit(int(HASH_RANGE * min(1.0, 2 * sample_texts / n))))
                          for name, n in counts.items()])
     picked = (rows.withColumn("h", F.pmod(F.xxhash64("text"), F.lit(HASH_RANGE))).where(F.col("h") < limit)
-              .select("lang", "h", F.substring("text", 1, share).alias("text"))
+              .select("lang", "h", F.substring("text", start, share).alias("text"))
               .groupBy("lang", "h").agg(F.min("text").alias("text"))
               .withColumn("k", F.row_number().over(Window.partitionBy("lang").orderBy("h")))
               .where(F.col("k") <= sample_texts))
     texts: dict[str, list[bytes]] = {}
     for r in picked.orderBy("lang", "h").collect():
-        texts.setdefault(r["lang"], []).append(normal_form(r["text"]))
+        texts.setdefault(r["lang"], []).append(normal_form(r["text"])[:shares[r["lang"]]])
     return {name: b" ".join(parts)[-dictionary_bytes:] for name, parts in sorted(texts.items())}
 
 
@@ -80,7 +80,7 @@ class CompressionClassifier:
 
     def classify(self, text: str | None) -> tuple[str, float, bool]:
         """Language, the share by which the runner-up is larger (0 to 1), and whether that reaches the margin."""
-        if not text or not self.names or not LETTER.search(text):
+        if not text or not self.names or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, False
         data = normal_form(text)
         sizes = np.zeros(len(self.names))
