@@ -6,7 +6,9 @@ shingles that the document holds. Items are partitioned by size. Each partition
 keeps, for every item, as many of its smallest shingle hashes as the largest item
 of the partition may miss, plus one. A document that contains the item therefore
 always holds at least one of them. These hashes find the pairs; counting the
-shingles that each pair shares settles it. Everything is DataFrame functions.
+shingles that each pair shares settles it. An item of one to four words is a single
+shingle of its own length, so documents are read in shingles of that length as well.
+Everything is DataFrame functions.
 """
 
 from __future__ import annotations
@@ -36,6 +38,16 @@ def shingle_rows(df: DataFrame, keys: list[str], text: str) -> DataFrame:
     return placed.select(*keys, F.when(F.size("_words") >= SHINGLE_WORDS, rolled).otherwise(short).alias("value"))
 
 
+def short_rows(df: DataFrame, keys: list[str], text: str, lengths: list[int]) -> DataFrame:
+    """One row (keys, value) for each run of so many words in each text, hashed like a text of just these words."""
+    value = F.translate(F.coalesce(F.col(text).cast("string"), F.lit("")), LETTERS, LETTERS.lower())
+    words = df.select(*keys, F.array_remove(F.split(value, r"[\x20\x09-\x0D]+"), "").alias("_words"))
+    placed = words.select(*keys, "_words", F.posexplode("_words").alias("_at", "_word"))
+    runs = [F.when(F.col("_at") + n <= F.size("_words"), F.xxhash64(F.concat_ws(" ", *[F.get("_words", F.col("_at") + k) for k in range(n)])))
+            for n in lengths]
+    return placed.select(*keys, F.explode(F.array(*runs)).alias("value")).where("value is not null")
+
+
 def signatures(values: DataFrame, containment: float) -> DataFrame:
     """Of each item's shingles (item, n_shingles, value), those of which a document that contains the item holds one."""
     largest = F.pow(F.lit(2.0), F.ceil(F.log2("n_shingles")))  # of the partition of items of about this size
@@ -52,14 +64,17 @@ def find_contained(docs: DataFrame, items: DataFrame, doc_keys: list[str], text:
 
     One row for each combination of keys and item. Rows with the same keys count as one document, and rows with the same
     item id and text as one item; an id with several texts is found if any is. Null and empty texts contain nothing and
-    are contained in nothing. An item of fewer than five words is a single shingle, which only a document of just these
-    words has.
+    are contained in nothing. An item of fewer than five words is contained where these words follow each other.
     """
     named = items.select(F.struct(F.col(item_id).alias("id"), F.xxhash64(item_text).alias("text")).alias("item"), item_text)
     values = shingle_rows(named, ["item"], item_text).where("value is not null").distinct()
     values = values.join(values.groupBy("item").agg(F.count("*").alias("n_shingles")), "item")
     passes = values.count() // SHINGLES_AT_ONCE + 1
     rows = shingle_rows(docs, doc_keys, text)
+    words = F.size(F.array_remove(F.split(F.col(item_text).cast("string"), r"[\x20\x09-\x0D]+"), ""))
+    lengths = [r[0] for r in items.select(words.alias("n")).where(F.col("n").between(1, SHINGLE_WORDS - 1)).distinct().collect()]
+    if lengths:
+        rows = rows.unionByName(short_rows(docs, doc_keys, text, sorted(lengths)))
     same_keys = lambda a, b: [F.col(f"{a}.{k}").eqNullSafe(F.col(f"{b}.{k}")) for k in doc_keys]
 
     found = None
