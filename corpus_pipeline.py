@@ -2,6 +2,9 @@
 
 Each stage gets all documents that the one before it kept and is stored before the next one reads it, so a lost
 executor costs at most one stage. The last stage adds the tokens.
+
+Documents without text or words pass every stage: they have no faults, resemble nothing and get no tokens. Of documents
+with the same text, or nearly the same, the one with the smallest id stays. An empty table gives an empty result.
 """
 
 from __future__ import annotations

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 import re
 from collections import Counter, defaultdict
 
@@ -102,12 +103,15 @@ def test_one_near_duplicate_stays_with_its_columns(docs):
 
 
 def test_contained_items_equal_brute_force(spark, docs, texts):
-    items = [(1, words(2, 120)[:300]), (2, words(9, 40)), (3, None), (4, ""), (5, "one two"), (5, "one two"), (6, words(5, 50))]
+    items = [(1, words(2, 120)[:300]), (2, words(9, 40)), (3, None), (4, ""), (5, "one two"), (5, "one two"), (6, words(5, 50)),
+             (7, " ".join(texts[5].split()[10:13]).upper()), (8, texts[5].split()[-1])]
     found = {(r["doc_id"], r["item_id"]) for r in
              find_contained(docs, spark.createDataFrame(items, "item_id long, text string"), ["doc_id"]).collect()}
+    spaced = lambda t: f" {' '.join((t or '').lower().split())} "
     wanted = {(d, i) for i, t in items for d, text in enumerate(texts)
-              if shingles(t) and len(shingles(t) & shingles(text)) >= 0.75 * len(shingles(t))}
-    assert found == wanted and wanted
+              if shingles(t) and (spaced(t) in spaced(text) if len(t.split()) < 5 else
+                                  len(shingles(t) & shingles(text)) >= 0.75 * len(shingles(t)))}
+    assert found == wanted and {(5, 7), (5, 8)} <= wanted
     kept = drop_contaminated(docs, spark.createDataFrame(items, "item_id long, text string"))
     assert {r["doc_id"] for r in kept.collect()} == set(range(len(texts))) - {d for d, _ in wanted}
 
@@ -160,7 +164,7 @@ def test_languages_of_held_out_texts(spark):
     r = random.Random(1)
     text = lambda lang: " ".join("".join(r.choices(sounds[lang], k=r.randint(1, 3))) for _ in range(60))
     rows = [(i, text(lang), lang) for i, lang in enumerate(list(sounds) * 60)]
-    docs = spark.createDataFrame(rows + [(900, None, "aa"), (901, "12 34 !", "aa"), (902, "", None)], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame(rows + [(900, None, "aa"), (901, "12 34 ! ½ ²", "aa"), (902, "", None)], "doc_id long, text string, lang string")
     found = identify_language(docs.where("doc_id >= 90"), fit_dictionaries(docs.where("doc_id < 90"))).collect()
     assert all(r["language"]["lang"] == ("und" if r["doc_id"] >= 900 else r["lang"]) for r in found)
     assert all(0 <= r["language"]["score"] <= 1 for r in found)
@@ -197,6 +201,32 @@ def test_whole_articles_are_kept():
     assert main_text(f"<body><div>{sections}</div></body>") == " ".join(text(k) for k in range(3))
 
 
+def test_a_named_wrapper_keeps_its_article():
+    article = "<p>The river rose again, and the town, tired of it, built a wall.</p>" * 14
+    blurb = "<div>" + "We write about towns, rivers and walls. " * 10 + "</div>"
+    text = " ".join(["The river rose again, and the town, tired of it, built a wall."] * 14)
+    assert main_text(f"<body><div class='layout has-sidebar'><article>{article}</article></div>{blurb}</body>") == text
+    comments = f"<div class='comments'><article>{article * 2}</article></div>"
+    assert main_text(f"<body><div class='layout has-sidebar'><article>{article}</article></div>{comments}</body>") == text
+    assert main_text(f"<body><div class='has-comments'><article>{article}</article></div>{blurb}</body>") == text
+
+
+def test_broken_markup_is_read_once():
+    start = time.process_time()
+    pieces = ("<div>", "</section>", '<p "', "<a ", "<b>", "</i>", '<a href="x> ', "<a b='\">", "<!--", "<script", "<div></div>", "<header>")
+    for first in pieces:
+        for then in pieces:
+            main_text(first * 20_000 + then * 20_000)
+    assert main_text("<div>" * 100_000 + "</section>" * 60_000 + "text, at last") == "text, at last"
+    assert time.process_time() - start < 100  # quadratic time would take hours
+
+
+def test_odd_tags():
+    assert main_text("<p title='a > b'>One, two</p><p class=\"x>three</p>") == "One, two three"
+    assert main_text("<div>5 < 6, and 7 > 6") == "5 < 6, and 7 > 6"
+    assert main_text("<p>One, two<a href='x") == "One, two"
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     r = random.Random(8)
     rows = [(i, [r.uniform(-1, 1) for _ in range(6)]) for i in range(150)] + [(200 + i, [0.5] * 6) for i in range(40)]
