@@ -10,7 +10,9 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from moodstream.llm import shingle_join
 from moodstream.llm.byte_bpe import SPLIT_PATTERN, TreeCodec, encode_texts, read_ranks
+from moodstream.llm.components import stored
 from moodstream.llm.contamination import drop_contaminated, find_contained
 from moodstream.llm.html_text import extract_main_text, main_text
 from moodstream.llm.language_id import fit_dictionaries, identify_language
@@ -94,6 +96,23 @@ def test_near_duplicates_equal_brute_force(spark):
     assert sorted(map(sorted, by_group.values())) == sorted(map(sorted, wanted.values()))
 
 
+def test_documents_that_share_a_passage_are_not_compared_in_pairs(spark, monkeypatch):
+    compared = []
+
+    def count_pairs(table, name):
+        written = stored(table, name)
+        compared.append(written.count() if name == "pairs" else 0)
+        return written
+
+    monkeypatch.setattr(shingle_join, "stored", count_pairs)
+    passage = words(70, 234)
+    rows = [(k, f"{passage} {words(71 + k, 70)}") for k in range(60)]
+    rows.append((60, f"{rows[0][1]} more"))
+    found = {r["doc_id"]: r["group"] for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[0] == found[60] and len(set(found.values())) == 60
+    assert sum(compared) <= len(rows)
+
+
 def test_one_near_duplicate_stays_with_its_columns(docs):
     kept = keep_one_each(docs, ["doc_id"])
     assert kept.columns == docs.columns
