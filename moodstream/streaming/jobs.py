@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -40,6 +41,8 @@ log = logging.getLogger(__name__)
 
 BATCH_INTERVAL = "15 seconds"
 RUN_MINUTES = 60
+# Raw lines that one task sorts and writes, about 100 MB.
+LINES_PER_FILE = 200_000
 
 
 @dataclass
@@ -379,13 +382,19 @@ def stream_geo_archive(lines: DataFrame, settings: StreamSettings) -> StreamingQ
 # ingest, hourly volume and relays
 
 
-def ingest_raw_lines(lines: DataFrame, settings: StreamSettings) -> StreamingQuery:
-    """Append every raw line unchanged to the raw store, sorted by arrival within each topic."""
+def ingest_raw_lines(lines: DataFrame, settings: StreamSettings, lines_per_file: int = LINES_PER_FILE) -> StreamingQuery:
+    """Append every raw line unchanged to the raw store, sorted by arrival within each topic.
+
+    A micro-batch of more than ``lines_per_file`` lines is cut into ranges of arrival, each written by a task of
+    its own; the names of the files follow the order of the ranges.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if not _non_empty(batch):
+        n = batch.count()
+        if not n:
             return
+        order = ["topic", "received_at", "line_id"]
         (batch.select("line_id", "received_at", "topic", "value")
-         .repartition("topic").sortWithinPartitions("topic", "received_at", "line_id")
+         .repartitionByRange(math.ceil(n / lines_per_file), *order).sortWithinPartitions(*order)
          .write.mode("overwrite").parquet(f"{settings.output}/store/batch={batch_id}"))
 
     return _start(lines, settings, handle, "ingest_raw_lines")

@@ -142,3 +142,15 @@ def test_last_trend_tick_equals_the_totals(spark, sf0001):
         last[r.method] = (r.positive, r.negative)
     totals = {r.method: (r.positive, r.negative) for r in dashboard.sentiment_totals(spark, sf0001).collect()}
     assert last and all(last[m] == totals[m] for m in last)
+
+
+def test_a_large_topic_is_stored_by_several_tasks_in_arrival_order(spark, sf0001, tmp_dir):
+    settings = jobs.StreamSettings(checkpoint=f"{tmp_dir}/checkpoint", output=f"{tmp_dir}/output", available_now=True)
+    jobs.run(jobs.ingest_raw_lines(jobs.raw_lines_stream(spark, sf0001), settings, lines_per_file=100), settings)
+    stored = spark.read.parquet(f"{settings.output}/store").select(F.input_file_name().alias("file"), "topic", "received_at", "line_id")
+    files = {}
+    for r in stored.collect():
+        files.setdefault(r.file, []).append(tuple(r)[1:])
+    in_order = [row for name in sorted(files) for row in files[name]]
+    assert in_order == sorted(in_order) and len(in_order) == read_post_lines(spark, sf0001).count()
+    assert max(map(len, files.values())) < 200
