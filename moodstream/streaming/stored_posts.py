@@ -1,84 +1,43 @@
 """The stored posts, kept free of deleted ones.
 
 The raw stream repeats posts, delivers them late, and names deleted posts in
-notices that may come before the post itself. Each post id has its own state:
-the arrival of the copy that stands in the table, or a tombstone. A tombstone
-is never lifted, so no later copy brings a deleted post back. The state holds
-no text; with the tombstone nothing of the post is left in it.
+notices that may come before the post itself. Each micro-batch first adds the
+ids that its notices name to a table of deletions, then stores its posts
+without all that were ever deleted. A deletion is never lifted, so no later
+copy brings a post back. Reading the table drops the posts that were deleted
+after they had been stored, and keeps the copy of each post that arrived first.
 
-Each micro-batch writes only the ids it changed. The state lives in RocksDB,
-on the executors' disks and in the checkpoint, so its size is not bound by memory.
+Both tables grow by a folder per micro-batch; a retried batch replaces its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from moodstream.operators.parsing import deletion_notices, parse_posts
+from moodstream.operators.parsing import deletion_notices, first_arrivals, parse_posts
 from moodstream.streaming import jobs
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-CHANGES = "id bigint, line_id bigint, user_id bigint, text string, deleted boolean"
-
-
-class StandingCopy(StatefulProcessor):
-    """Keeps the first copy of a post to arrive, until a notice deletes it for good."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.standing = handle.getValueState("standing", "arrived bigint, line_id bigint, deleted boolean")
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        known = self.standing.get()  # none for a new id; each call is a round trip to the state store
-        if known and known[2]:
-            return
-        best, deleted = None, False
-        for row in rows:
-            if row.notice:
-                deleted = True
-            elif best is None or (row.arrived, row.line_id) < (best.arrived, best.line_id):
-                best = row
-        if deleted:
-            self.standing.update((None, None, True))
-            if known:
-                yield Row(id=key[0], line_id=None, user_id=None, text=None, deleted=True)
-        elif known is None or (best.arrived, best.line_id) < (known[0], known[1]):
-            self.standing.update((best.arrived, best.line_id, False))
-            yield Row(id=key[0], line_id=best.line_id, user_id=best.user_id, text=best.text, deleted=False)
-
-    def close(self) -> None:
-        pass
-
 
 def keep_stored_posts(lines: DataFrame, settings: jobs.StreamSettings) -> StreamingQuery:
     """Start the job; `read_stored_posts` gives the table.
 
     The table is the same however the lines are split into micro-batches, and in whatever order they come.
     """
-    arrived = F.unix_micros("received_at").alias("arrived")
-    posts = parse_posts(lines, keep=["received_at"]).select("id", "line_id", arrived, "user_id", "text", F.lit(False).alias("notice"))
-    notices = deletion_notices(lines).select("id", *[F.lit(None).cast(t).alias(c) for c, t in (
-        ("line_id", "bigint"), ("arrived", "bigint"), ("user_id", "bigint"), ("text", "string"))], F.lit(True).alias("notice"))
-    changes = posts.unionByName(notices).groupBy("id").transformWithState(StandingCopy(), CHANGES, "Update", "None")
+    spark = lines.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{settings.output}/changes/batch={batch_id}")
+        deletion_notices(batch).distinct().write.mode("overwrite").parquet(f"{settings.output}/deletions/batch={batch_id}")
+        deleted = jobs.read_rows(spark, f"{settings.output}/deletions").filter(F.col("batch") <= batch_id).select("id")
+        posts = parse_posts(batch, keep=["received_at"]).select("id", "received_at", "line_id", "user_id", "text")
+        posts.join(deleted, "id", "left_anti").write.mode("overwrite").parquet(f"{settings.output}/posts/batch={batch_id}")
 
-    spark = lines.sparkSession
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
-    try:
-        # A query keeps the settings that the session has when it starts.
-        return jobs._start(changes, settings, write, "stored_posts", mode="update")
-    finally:
-        spark.conf.set(STATE_STORE, before)
+    return jobs._start(lines, settings, write, "stored_posts")
 
 
 def read_stored_posts(spark: SparkSession, settings: jobs.StreamSettings) -> DataFrame:
     """(id, line_id, user_id, text) of the posts that stand at present."""
-    latest = jobs.read_latest_changes(spark, f"{settings.output}/changes", "id")
-    return latest.filter(~F.col("deleted")).select("id", "line_id", "user_id", "text")
+    deleted = jobs.read_rows(spark, f"{settings.output}/deletions").select("id")
+    posts = jobs.read_rows(spark, f"{settings.output}/posts").drop("batch").join(deleted, "id", "left_anti")
+    return first_arrivals(posts).select("id", "line_id", "user_id", "text")

@@ -50,3 +50,12 @@ def test_the_replayed_table_equals_a_batch_join(spark, sf0001):
     first = parsing.dedupe_posts(parsing.parse_posts(lines, keep=["received_at"])).select("line_id")
     expected = posts.join(first, "line_id").join(parsing.deletion_notices(lines), "id", "left_anti").select("id", "line_id", "user_id", "text")
     assert sorted(map(tuple, live.honour_deletions(spark, sf0001).collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_copies_that_come_after_the_deletion_are_not_stored(spark):
+    folder, root = tempfile.mkdtemp(prefix="posts-"), tempfile.mkdtemp(prefix="job-")
+    settings = jobs.StreamSettings(checkpoint=f"{root}/checkpoint", output=f"{root}/output", available_now=True)
+    for i, line in enumerate([notice(2), post(2, "deleted before it came"), post(1, "stays")]):
+        spark.createDataFrame([(i, START, "posts_raw", line)], SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/post_lines.parquet")
+        jobs.run(stored_posts.keep_stored_posts(jobs.raw_lines_stream(spark, folder), settings), settings)
+    assert [r.text for r in spark.read.parquet(f"{settings.output}/posts").collect()] == ["stays"]
