@@ -37,9 +37,12 @@ def _materialized(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _nearest(x: Column, y: Column, centroids: list[tuple[float, float]]) -> Column:
-    """Index of the nearest centroid (the first on ties)."""
-    dists = [(x - F.lit(cx)) ** 2 + (y - F.lit(cy)) ** 2 for cx, cy in centroids]
+def _squared(dx: Column, dy: Column) -> Column:
+    return dx * dx + dy * dy
+
+
+def _least_index(dists: list[Column]) -> Column:
+    """Index of the least distance (the first on ties)."""
     best = F.least(*dists) if len(dists) > 1 else dists[0]
     expr = F.lit(None).cast("int")
     for i in range(len(dists) - 1, -1, -1):
@@ -47,19 +50,16 @@ def _nearest(x: Column, y: Column, centroids: list[tuple[float, float]]) -> Colu
     return expr
 
 
-def _nearest_own(centroids: dict[int, list[Point]]) -> Column:
-    """Index of the nearest among the centroids of the point's own cluster."""
-    expr = F.lit(None).cast("int")
-    for cluster, own in centroids.items():
-        expr = F.when(F.col("cluster") == cluster, _nearest(F.col("x"), F.col("y"), own)).otherwise(expr)
-    return expr
+def _nearest(x: Column, y: Column, centroids: list[tuple[float, float]]) -> Column:
+    """Index of the nearest centroid (the first on ties)."""
+    return _least_index([_squared(x - F.lit(cx), y - F.lit(cy)) for cx, cy in centroids])
 
 
 def _distance(centroids: dict[int, list[Point]]) -> Column:
     """Squared distance to the nearest among the centroids of the point's own cluster."""
     expr = F.lit(None).cast("double")
     for cluster, own in centroids.items():
-        each = [(F.col("x") - cx) ** 2 + (F.col("y") - cy) ** 2 for cx, cy in own]
+        each = [_squared(F.col("x") - cx, F.col("y") - cy) for cx, cy in own]
         expr = F.when(F.col("cluster") == cluster, F.least(*each) if len(each) > 1 else each[0]).otherwise(expr)
     return expr
 
@@ -80,22 +80,48 @@ def lloyd(points: DataFrame, centroids: dict[int, list[Point]]) -> dict[int, lis
     """
     before, seen = None, set()
     while True:
-        moved = F.lit(1) if before is None else F.when(_nearest_own(before) != _nearest_own(centroids), 1).otherwise(0)
-        found = (points.withColumn("_c", _nearest_own(centroids)).groupBy("cluster", "_c")
-                 .agg(F.avg("x").alias("mx"), F.avg("y").alias("my"), F.max(moved).alias("moved"),
-                      F.max(F.struct(_distance(centroids).alias("d"), "x", "y")).alias("far")).collect())
+        found = cluster_means(points, centroids, before).collect()
         means = {(r["cluster"], r["_c"]): (float(r["mx"]), float(r["my"])) for r in found}
         full = len(means) == sum(map(len, centroids.values()))
         state = tuple(c for own in centroids.values() for c in own)
         if full and (state in seen or not any(r["moved"] for r in found)):
             return centroids
         seen.add(state)
-        far = {cluster: max(r["far"] for r in found if r["cluster"] == cluster) for cluster in {r["cluster"] for r in found}}
+        far = {} if full else {r["cluster"]: (r["far"]["x"], r["far"]["y"]) for r in points.groupBy("cluster").agg(
+            F.max(F.struct(_distance(centroids).alias("d"), "x", "y")).alias("far")).collect()}
         before = centroids
-        centroids = {cluster: [means.get((cluster, i), (far[cluster]["x"], far[cluster]["y"])) for i in range(len(own))]
+        centroids = {cluster: [means.get((cluster, i)) or far[cluster] for i in range(len(own))]
                      for cluster, own in centroids.items()}
 
 
+def cluster_means(points: DataFrame, centroids: dict[int, list[Point]], before: dict[int, list[Point]] | None) -> DataFrame:
+    """The mean of the points nearest to each centroid, and whether one of them was nearest to another one ``before``.
+
+    It only gathers numbers of fixed width, which Spark adds up in a hash table without sorting the points.
+    """
+    placed = _with_nearest(points, centroids, "_c")
+    moved = F.lit(1)
+    if before is not None:
+        placed = _with_nearest(placed, before, "_before")
+        moved = F.when(F.col("_c") != F.col("_before"), 1).otherwise(0)
+    return placed.groupBy("cluster", "_c").agg(F.avg("x").alias("mx"), F.avg("y").alias("my"), F.max(moved).alias("moved"))
+
+
+def _with_nearest(points: DataFrame, centroids: dict[int, list[Point]], name: str) -> DataFrame:
+    """Add the index of the nearest among the centroids of the point's own cluster; each cluster has as many centroids.
+
+    The centroids come from a small table, not as constants, so that Spark compiles the same code only once for all passes.
+    """
+    size = len(next(iter(centroids.values())))
+    xs, ys, ds = ([f"{name}_{axis}{i}" for i in range(size)] for axis in "xyd")
+    table = points.sparkSession.createDataFrame(
+        [(cluster, *[x for x, _ in own], *[y for _, y in own]) for cluster, own in centroids.items()],
+        "cluster int, " + ", ".join(f"{c} double" for c in xs + ys))
+    far = points.join(F.broadcast(table), "cluster").withColumns(
+        {d: _squared(F.col("x") - F.col(x), F.col("y") - F.col(y)) for d, x, y in zip(ds, xs, ys)})
+    return far.withColumn(name, _least_index([F.col(d) for d in ds])).select(*points.columns, name)
+
+
 def assign(points: DataFrame, centroids: list[tuple[float, float]], id_col: str,
            names: tuple[str, str, str] = ("cluster", "cx", "cy")) -> DataFrame:
     cluster = _nearest(F.col("x"), F.col("y"), centroids)

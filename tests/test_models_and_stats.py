@@ -187,3 +187,16 @@ def test_kmeans_ends_where_no_point_changes_sides(spark):
     for r in rows:
         near = min((r.x - a)**2 + (r.y - b)**2 for a, b in centers)
         assert (r.x - r.cx)**2 + (r.y - r.cy)**2 <= near + 1e-9
+
+
+def test_a_pass_of_kmeans_sorts_no_points_and_names_no_centroid(spark, capsys):
+    df = spark.range(90).selectExpr("0 AS cluster", "cast(id % 9 AS double) AS x", "cast(id % 10 AS double) AS y")
+    plans = []
+    for centers in ([(1.5, 2.25), (7.125, 8.0)], [(1.75, 2.0), (7.0, 8.5)]):
+        means = clustering.cluster_means(df, {0: centers}, {0: [(0.0, 0.0), (9.0, 9.0)]})
+        assert len(means.collect()) == 2
+        means.explain()
+        plans.append(capsys.readouterr().out)
+    for plan in plans:
+        assert "HashAggregate" in plan and "Sort" not in plan
+        assert "7.125" not in plan and "8.5" not in plan
