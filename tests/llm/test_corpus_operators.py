@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import random
-import time
 import re
+import time
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +21,7 @@ from moodstream.llm.html_text import extract_main_text, main_text
 from moodstream.llm.language_id import fit_dictionaries, identify_language
 from moodstream.llm.nearest import top_inner_products
 from moodstream.llm.quality import fit_quality, score_quality
-from moodstream.llm.repeated_passages import COVER, PERIOD, remove_repeated
+from moodstream.llm.repeated_passages import COVER, PERIOD, cover_prints, open_prints, remove_repeated, without_repeats
 from moodstream.llm.secrets import find_secrets, p_random, redact_secrets, spans_text
 from moodstream.llm.shingle_join import keep_one_each, near_duplicates
 from moodstream.llm.url_rules import SiteRule, judge_urls
@@ -71,6 +74,18 @@ def test_repeated_passages_equal_brute_force(docs, texts):
         assert rows[i]["a"] == "kept"
 
 
+def test_a_slice_of_texts_takes_little_working_memory():
+    texts = pa.chunked_array([[words(7000 + i % 300, 400) for i in range(900)]])
+    tracemalloc.start()
+    repeated = np.unique(cover_prints(texts, 400))
+    found = open_prints(texts, 400, repeated, repeated)
+    results = list(without_repeats(texts, 400, np.unique(np.concatenate([repeated, found]))))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [r[0] for r in results] == [len(t.as_py()) for t in texts]
+    assert peak < 100 << 20
+
+
 def test_near_duplicates_equal_brute_force(spark):
     r, rows = random.Random(5), []
     for k in range(12):
